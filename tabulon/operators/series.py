@@ -28,6 +28,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabulon.session import ship_package
+
 
 def _block_size(decay: float, cap: int = 4096) -> int:
     """Largest block for which a^-(B-1) stays well inside double range."""
@@ -62,6 +64,7 @@ def _exp_scan(df: DataFrame, key: str, order: str, value: str, decay: float) ->
             carry = carry * math.exp(-decay * length) + total
         return pd.DataFrame({key: pdf[key].to_numpy(), "__b": pdf["__b"].to_numpy(), "__carry": out})
 
+    ship_package(df.sparkSession)
     carry = totals.groupBy(key).applyInPandas(carries, f"`{key}` long, __b long, __carry double")
     y = F.col("__local") + F.col("__carry") * F.exp(-F.lit(decay) * (F.col(order) - F.col("__start") + 1).cast("double"))
     return local.join(carry, [key, "__b"], "inner").select(key, order, y.alias("__y"))
@@ -151,6 +154,7 @@ def cross_spectral_density(
                 }
             )
 
+    ship_package(df.sparkSession)
     per_seg = segments.mapInPandas(spectra, f"`{key}` long, k int, re double, im double")
     factor = F.when((F.col("k") == 0) | (F.col("k") == nfft // 2), F.lit(1.0)).otherwise(F.lit(2.0))
     avg = per_seg.groupBy(key, "k").agg(F.avg("re").alias("re"), F.avg("im").alias("im"))

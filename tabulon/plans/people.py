@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from tabulon.functions.columns import AGE_CATCH_ALL, age_band, missing_to_null, round_half_even
 from tabulon.operators import stats
-from tabulon.session import fresh_path
+from tabulon.session import fresh_path, ship_package
 from tabulon.sources.csv import read_csv, write_csv
 from tabulon.sources.report import write_report
 from tabulon.sources.tables import SCHEMAS, read_table
@@ -186,6 +186,8 @@ def apply_user_function(
     """
     is_int = isinstance(df.schema[column].dataType, (T.IntegerType, T.LongType, T.ShortType, T.ByteType))
 
+    ship_package(df.sparkSession)
+
     @F.pandas_udf(return_type)
     def run(s: pd.Series) -> pd.Series:
         vals = [None if pd.isna(v) else (int(v) if is_int else v) for v in s]
