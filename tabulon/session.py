@@ -9,7 +9,9 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str | None = None, app: str = "tabulon", partitions: int = 8) -> SparkSession:
+def build_session(
+    master: str | None = None, app: str = "tabulon", partitions: int = 8, driver_memory: str | None = None
+) -> SparkSession:
     """A session with the settings the jobs are written for.
 
     Adaptive execution re-plans joins and coalesces small shuffles at run time; the
@@ -27,6 +29,8 @@ def build_session(master: str | None = None, app: str = "tabulon", partitions: i
     )
     if master:
         builder = builder.master(master)
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
