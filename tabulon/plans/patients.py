@@ -106,7 +106,7 @@ def patients_table_info(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_patients_csv(spark: SparkSession, input_root: str, folder: str) -> DataFrame:
     """Write patients as headerless CSV, then read it back with declared names and types."""
-    write_csv(_patients(spark, input_root), folder, PATIENT_COLUMNS, header=False, quote_all=False)
+    write_csv(_patients(spark, input_root), folder, PATIENT_COLUMNS, header=False)
     return read_csv(spark, folder, schema=SCHEMAS["patients"], header=False, bad_rows="drop", multi_line=False)
 
 
