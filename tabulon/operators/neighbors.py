@@ -13,6 +13,10 @@
 ``approximate=True`` stops after the first round: every returned pair is real
 with its true distance, but a query whose neighbours lie beyond one cell width
 may get fewer or farther neighbours.
+
+Distances are ranked after rounding to ``TIE_PLACES`` decimals, so distances that are
+equal in exact arithmetic (common with measurements on a fixed grid) tie regardless of
+rounding noise, and the smaller id wins.  The returned distance is not rounded.
 """
 
 from __future__ import annotations
@@ -24,6 +28,8 @@ from pyspark.sql import functions as F
 
 from tabulon.session import ensure_checkpoint_dir
 
+TIE_PLACES = 10
+
 
 def _dist(a: Column, b: Column) -> Column:
     return F.sqrt(F.aggregate(F.zip_with(a, b, lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda acc, v: acc + v))
@@ -84,14 +90,14 @@ def knn_join(
         )
         if exclude_self:
             pairs = pairs.where(F.col("rid") != F.col("qid"))
-        w = Window.partitionBy("qid").orderBy("distance", "rid")
+        w = Window.partitionBy("qid").orderBy(F.round("distance", TIE_PLACES), "rid")
         best = pairs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).checkpoint(eager=True)
         covers_all = size >= extent
         if approximate or covers_all:
             done.append(best)
             break
         status = best.groupBy("qid").agg(F.count(F.lit(1)).alias("__n"), F.max("distance").alias("__dk"))
-        ok = status.where((F.col("__n") == k) & (F.col("__dk") < F.lit(size))).select("qid")
+        ok = status.where((F.col("__n") == k) & (F.col("__dk") < F.lit(size * (1 - 1e-9)))).select("qid")
         done.append(best.join(ok, "qid", "left_semi"))
         pending = pending.join(ok, "qid", "left_anti").checkpoint(eager=True)
         if not pending.take(1):

@@ -86,9 +86,9 @@ SPECIMENS_KNN_JOIN_SQL = _STD + """
 SELECT specimen_id, rank, neighbor_id, distance FROM (
   SELECT a.specimen_id, b.specimen_id AS neighbor_id,
          sqrt(""" + " + ".join(f"(a.{m} - b.{m}) ^ 2" for m in MEASURES) + """) AS distance,
-         (row_number() OVER (PARTITION BY a.specimen_id ORDER BY sqrt(""" + " + ".join(
+         (row_number() OVER (PARTITION BY a.specimen_id ORDER BY round(sqrt(""" + " + ".join(
     f"(a.{m} - b.{m}) ^ 2" for m in MEASURES
-) + """), b.specimen_id))::INTEGER AS rank
+) + """), 10), b.specimen_id))::INTEGER AS rank
   FROM z a JOIN z b ON a.specimen_id <> b.specimen_id)
 WHERE rank <= 5
 """

@@ -7,7 +7,9 @@ def _brute(q, r, k, exclude_self):
     out = {}
     for qi, qv in q:
         cands = sorted(
-            (float(np.linalg.norm(np.array(qv) - np.array(rv))), ri) for ri, rv in r if not (exclude_self and ri == qi)
+            (round(float(np.linalg.norm(np.array(qv) - np.array(rv))), 10), ri)
+            for ri, rv in r
+            if not (exclude_self and ri == qi)
         )
         out[qi] = [ri for _, ri in cands[:k]]
     return out
