@@ -31,8 +31,13 @@ from tabulon.session import ensure_checkpoint_dir
 TIE_PLACES = 10
 
 
-def _dist(a: Column, b: Column) -> Column:
-    return F.sqrt(F.aggregate(F.zip_with(a, b, lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda acc, v: acc + v))
+def _dist(a: Column, b: Column, d: int) -> Column:
+    """Euclidean distance of two length-d arrays, as plain (code-generated) arithmetic."""
+    total = None
+    for j in range(d):
+        diff = F.get(a, j) - F.get(b, j)
+        total = diff * diff if total is None else total + diff * diff
+    return F.sqrt(total)
 
 
 def _cell(vec: Column, size: Column) -> Column:
@@ -73,7 +78,11 @@ def knn_join(
     ext = positions.select(F.posexplode("vec").alias("j", "x")).groupBy("j").agg((F.max("x") - F.min("x")).alias("e"))
     extent = max([r["e"] for r in ext.collect()] + [1e-12])
     n_pos = positions.count()
-    size = max(extent * (float(k) / max(n_pos, 1)) ** (1.0 / d), extent * 1e-9)
+    # The exact search starts with cells a quarter of the side at which k positions per
+    # cell would be expected under uniform spread (clustered data resolves in later
+    # rounds); the single-round approximation starts at that full side for recall.
+    start = 1.0 if approximate else 0.25
+    size = max(start * extent * (float(k) / max(n_pos, 1)) ** (1.0 / d), extent * 1e-9)
     offsets = F.array(*[F.array(*[F.lit(o) for o in off]) for off in itertools.product((-1, 0, 1), repeat=d)])
     pending = queries.select("qid", "vec").checkpoint(eager=True)
     done = []
@@ -86,12 +95,12 @@ def knn_join(
             F.explode(F.transform(offsets, lambda off: _key(F.zip_with(_cell(F.col("vec"), s), off, lambda a, b: a + b)))).alias("__key"),
         )
         pairs = probes.join(cells, "__key").select(
-            "qid", F.explode("rids").alias("rid"), _dist(F.col("vec"), F.col("__rvec")).alias("distance")
+            "qid", F.explode("rids").alias("rid"), _dist(F.col("vec"), F.col("__rvec"), d).alias("distance")
         )
         if exclude_self:
             pairs = pairs.where(F.col("rid") != F.col("qid"))
         w = Window.partitionBy("qid").orderBy(F.round("distance", TIE_PLACES), "rid")
-        best = pairs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).checkpoint(eager=True)
+        best = pairs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).persist()
         covers_all = size >= extent
         if approximate or covers_all:
             done.append(best)
