@@ -185,10 +185,14 @@ def histogram(df: DataFrame, name: str, bins: int = 10, places: int = 2) -> Data
     v = present(df, name)
     spark = df.sparkSession
     vals = df.select(v.alias("v")).where(F.col("v").isNotNull())
-    mn = F.min("v")
-    mx = F.max("v")
-    lo = vals.select(F.when(mn == mx, mn - 0.5).otherwise(mn)).scalar()
-    hi = vals.select(F.when(mn == mx, mx + 0.5).otherwise(mx)).scalar()
+    mn, mx = F.min("v"), F.max("v")
+    rng = vals.select(
+        F.struct(
+            F.when(mn == mx, mn - 0.5).otherwise(mn).alias("lo"),
+            F.when(mn == mx, mx + 0.5).otherwise(mx).alias("hi"),
+        )
+    ).scalar()
+    lo, hi = F.col("__r.lo"), F.col("__r.hi")
     w = (hi - lo) / F.lit(float(bins))
 
     def edge(j: Column) -> Column:
@@ -201,10 +205,13 @@ def histogram(df: DataFrame, name: str, bins: int = 10, places: int = 2) -> Data
         .when((b0 < bins) & (F.col("v") >= edge(b0)), b0 + 1)
         .otherwise(b0)
     )
-    counts = vals.select(fixed.alias("bin")).groupBy("bin").agg(F.count(F.lit(1)).alias("count"))
+    counts = (
+        vals.withColumn("__r", rng).select(fixed.alias("bin")).groupBy("bin").agg(F.count(F.lit(1)).alias("count"))
+    )
     grid = (
         spark.range(1, bins + 1)
         .select(F.col("id").cast("int").alias("bin"))
+        .withColumn("__r", rng)
         .where(lo.isNotNull())
         .select(
             "bin",

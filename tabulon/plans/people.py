@@ -44,12 +44,16 @@ def with_band(people: DataFrame) -> DataFrame:
 
 
 def enrich_of(people: DataFrame, mean: Column | None = None, std: Column | None = None) -> DataFrame:
-    """All input columns plus age_band and amount_z (sample z-score of the amount)."""
+    """All input columns plus age_band and amount_z (sample z-score of the amount).
+
+    Mean and deviation come from one scalar subquery (a single aggregation pass),
+    bound once per row as a struct column.
+    """
     a = _amount()
-    if mean is None:
-        mean = people.select(F.avg(a)).scalar()
-    if std is None:
-        std = people.select(F.stddev_samp(a)).scalar()
+    if mean is None or std is None:
+        st = people.select(F.struct(F.avg(a).alias("m"), F.stddev_samp(a).alias("s"))).scalar()
+        people = people.withColumn("__st", st)
+        mean, std = F.col("__st.m"), F.col("__st.s")
     z = F.when(a.isNull() | std.isNull() | (std == 0), F.lit(None).cast("double")).otherwise((a - mean) / std)
     return people.select(*PEOPLE_COLUMNS, age_band("age").alias("age_band"), z.alias("amount_z"))
 
@@ -103,8 +107,8 @@ def _compare(counts: DataFrame, expected: DataFrame, key: str, dimension: str) -
     exp = expected.where(F.col("dimension") == dimension).select(
         F.col("category").alias(key), F.col("expected_percent")
     )
-    pct = round_half_even(F.col("count") * 100.0 / total)
-    return counts.join(exp, key, "left").select(
+    pct = round_half_even(F.col("count") * 100.0 / F.col("__total"))
+    return counts.withColumn("__total", total).join(exp, key, "left").select(
         key,
         F.col("count").cast("bigint").alias("count"),
         pct.alias("percent"),
@@ -149,13 +153,13 @@ def outliers_iqr_of(people: DataFrame, factor: float = 1.5) -> DataFrame:
     """Rows strictly outside [q1 - factor*IQR, q3 + factor*IQR], tagged below or above."""
     a = _amount()
     q = people.select(F.percentile(a, F.array(F.lit(0.25), F.lit(0.75)))).scalar()
-    q1, q3 = F.get(q, 0), F.get(q, 1)
+    bound = with_band(people).withColumn("__q", q)
+    q1, q3 = F.get(F.col("__q"), 0), F.get(F.col("__q"), 1)
     low = q1 - F.lit(factor) * (q3 - q1)
     high = q3 + F.lit(factor) * (q3 - q1)
     kind = F.when(a < low, F.lit("below_lower_bound")).when(a > high, F.lit("above_upper_bound"))
     return (
-        with_band(people)
-        .withColumn("outlier_type", kind)
+        bound.withColumn("outlier_type", kind)
         .where(F.col("outlier_type").isNotNull())
         .select(*PEOPLE_COLUMNS, "age_band", "outlier_type")
     )
