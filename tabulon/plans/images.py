@@ -100,6 +100,11 @@ def images_validate(spark: SparkSession, root: str) -> DataFrame:
     return validate_images(spark, root, f"{base}/valid", f"{base}/quarantine")
 
 
+def images_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """(image_id, reason) of every image the validation keeps out."""
+    return quarantine_of(_images(spark, root))
+
+
 def image_shapes(spark: SparkSession, root: str) -> DataFrame:
     return shapes_of(_images(spark, root))
 
@@ -130,6 +135,12 @@ _VALID = (
     "AND list_count(pixels) = len(pixels) AND label IS NOT NULL)"
 )
 IMAGES_VALIDATE_SQL = f"SELECT image_id, collection, label, height, width, pixels FROM {_VALID}"
+IMAGES_QUARANTINE_SQL = """
+SELECT image_id, CASE WHEN pixels IS NULL THEN 'null_pixels' WHEN len(pixels) <> height * width THEN 'wrong_size'
+                      WHEN list_count(pixels) <> len(pixels) THEN 'null_element' ELSE 'null_label' END AS reason
+FROM images
+WHERE NOT (pixels IS NOT NULL AND len(pixels) = height * width AND list_count(pixels) = len(pixels) AND label IS NOT NULL)
+"""
 IMAGE_SHAPES_SQL = """
 SELECT collection, height, width, len(pixels)::INTEGER AS pixel_count, count(*) AS rows
 FROM images GROUP BY ALL
