@@ -58,3 +58,38 @@ def people_generate(spark: SparkSession, root: str, seed: int = 42) -> DataFrame
     """As many generated people as the stored people table has rows."""
     n = read_table(spark, root, "people").count()
     return write_generated_people(spark, root, n, seed, fresh_path(spark, "people-generated"))
+
+
+# Weather generator: five uniform features and a temperature with yearly and daily
+# cycles, linear terms and Normal(0, 2) noise.
+WEATHER_RANGES = {"day_of_year": (1, 365), "hour": (0, 23)}
+WEATHER_UNIFORM = {"humidity": (30.0, 100.0), "pressure": (980.0, 1035.0), "wind_speed": (0.0, 15.0)}
+
+
+def generate_weather(spark: SparkSession, n: int, seed: int) -> DataFrame:
+    """n readings: temperature = 10 + yearly + daily - 0.04 humidity + 0.03 (pressure - 1000)
+    - 0.3 wind + Normal(0, 2), with the yearly (12, 80, 365) and daily (5, 6, 24) sine terms."""
+    from tabulon.functions.columns import seasonal_term
+    from tabulon.operators.generate import normal, uniform, uniform_int
+
+    rid = "reading_id"
+    base = spark.range(n).withColumnRenamed("id", rid)
+    cols = {c: uniform_int(rid, seed, c, lo, hi) for c, (lo, hi) in WEATHER_RANGES.items()}
+    cols.update({c: uniform(rid, seed, c, lo, hi) for c, (lo, hi) in WEATHER_UNIFORM.items()})
+    out = base.select(rid, *[v.alias(k) for k, v in cols.items()])
+    temp = (
+        F.lit(10.0)
+        + seasonal_term("day_of_year", 12.0, 80.0, 365.0)
+        + seasonal_term("hour", 5.0, 6.0, 24.0)
+        - F.lit(0.04) * F.col("humidity")
+        + F.lit(0.03) * (F.col("pressure") - F.lit(1000.0))
+        - F.lit(0.3) * F.col("wind_speed")
+        + normal(rid, seed, "noise", 0.0, 2.0)
+    )
+    return out.withColumn("temperature", temp)
+
+
+def weather_generate(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+    """As many generated readings as the stored weather table has rows."""
+    n = read_table(spark, root, "weather").count()
+    return generate_weather(spark, n, seed)
