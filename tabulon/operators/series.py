@@ -38,36 +38,44 @@ def _block_size(decay: float, cap: int = 4096) -> int:
     return max(1, min(cap, int(600.0 / decay)))
 
 
-def _exp_scan(df: DataFrame, key: str, order: str, value: str, decay: float) -> DataFrame:
-    """(key, order, Y) with Y[t] = sum over u <= t of a^(t-u) * value[u], a = exp(-decay)."""
+def _exp_scan(df: DataFrame, key: str, order: str, values: Sequence[str], decay: float) -> DataFrame:
+    """(key, order, __y_<v>...) with Y[t] = sum over u <= t of a^(t-u) * v[u], a = exp(-decay).
+
+    All value columns share one sort (one window), one block summary and one carry pass.
+    """
     block = _block_size(decay)
     b = F.floor(F.col(order) / block).cast("bigint")
-    start = b * block
     local_w = Window.partitionBy(key, "__b").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     pos = (F.col(order) - F.col("__start")).cast("double")
-    scaled = F.col(value) * F.exp(F.lit(decay) * pos)
-    local = (
-        df.select(key, order, value)
-        .withColumn("__b", b)
-        .withColumn("__start", start)
-        .withColumn("__local", F.sum(scaled).over(local_w) * F.exp(-F.lit(decay) * pos))
+    local = df.select(key, order, *values).withColumn("__b", b).withColumn("__start", b * block)
+    local = local.select(
+        key, order, "__b", "__start",
+        *[(F.sum(F.col(v) * F.exp(F.lit(decay) * pos)).over(local_w) * F.exp(-F.lit(decay) * pos)).alias(f"__l_{v}") for v in values],
     )
     totals = local.groupBy(key, "__b").agg(
-        F.max_by("__local", order).alias("__total"), F.count(F.lit(1)).alias("__len")
+        F.count(F.lit(1)).alias("__len"), *[F.max_by(f"__l_{v}", order).alias(f"__t_{v}") for v in values]
     )
+    names = list(values)
 
     def carries(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("__b")
-        carry, out = 0.0, []
-        for total, length in zip(pdf["__total"].to_numpy(), pdf["__len"].to_numpy()):
-            out.append(carry)
-            carry = carry * math.exp(-decay * length) + total
-        return pd.DataFrame({key: pdf[key].to_numpy(), "__b": pdf["__b"].to_numpy(), "__carry": out})
-
+        out = {key: pdf[key].to_numpy(), "__b": pdf["__b"].to_numpy()}
+        lengths = pdf["__len"].to_numpy()
+        for v in names:
+            carry, acc = 0.0, []
+            for total, length in zip(pdf[f"__t_{v}"].to_numpy(), lengths):
+                acc.append(carry)
+                carry = carry * math.exp(-decay * length) + total
+            out[f"__c_{v}"] = acc
+        return pd.DataFrame(out)
+
+    schema = f"`{key}` long, __b long, " + ", ".join(f"__c_{v} double" for v in names)
     ship_package(df.sparkSession)
-    carry = totals.groupBy(key).applyInPandas(carries, f"`{key}` long, __b long, __carry double")
-    y = F.col("__local") + F.col("__carry") * F.exp(-F.lit(decay) * (F.col(order) - F.col("__start") + 1).cast("double"))
-    return local.join(carry, [key, "__b"], "inner").select(key, order, y.alias("__y"))
+    carry = totals.groupBy(key).applyInPandas(carries, schema)
+    grow = F.exp(-F.lit(decay) * (F.col(order) - F.col("__start") + 1).cast("double"))
+    return local.join(carry, [key, "__b"], "inner").select(
+        key, order, *[(F.col(f"__l_{v}") + F.col(f"__c_{v}") * grow).alias(f"__y_{v}") for v in names]
+    )
 
 
 def smooth_exponential(
@@ -84,32 +92,36 @@ def smooth_exponential(
 
     ``tau=None`` gives the flat kernel of ones.  ``length`` is the kernel length m;
     by default each series uses its own length.  Returns (key, order, <value><suffix>...).
+    All columns share one scan and the same three equi-joins on shifted indexes.
     """
     decay = 0.0 if tau is None else dt / tau
-    sizes = df.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
+    names = list(values)
+    y = _exp_scan(df, key, order, names, decay).checkpoint(eager=True)
+    last = y.groupBy(key).agg(
+        F.count(F.lit(1)).alias("__n"),
+        F.max(order).alias("__tmax"),
+        *[F.max_by(f"__y_{v}", order).alias(f"__last_{v}") for v in names],
+    )
     m = F.col("__n") if length is None else F.lit(length).cast("bigint")
-    out = df.select(key, order).join(sizes, key, "inner").withColumn("__m", m)
-    out = out.withColumn("__t", F.col(order) + F.floor((F.col("__m") - 1) / 2).cast("bigint"))
-    result = out
-    for v in values:
-        y = _exp_scan(df, key, order, v, decay).checkpoint(eager=True)
-        last = y.groupBy(key).agg(F.max_by("__y", order).alias("__ylast"), F.max(order).alias("__tmax"))
-        at_t = y.select(key, F.col(order).alias("__t"), F.col("__y").alias("__yt"))
-        at_back = y.select(key, F.col(order).alias("__tb"), F.col("__y").alias("__yb"))
-        r = (
-            out.join(last, key, "inner")
-            .join(at_t, [key, "__t"], "left")
-            .withColumn("__tb", F.col("__t") - F.col("__m"))
-            .join(at_back, [key, "__tb"], "left")
-        )
+    out = (
+        y.select(key, order)
+        .join(last, key, "inner")
+        .withColumn("__m", m)
+        .withColumn("__t", F.col(order) + F.floor((F.col("__m") - 1) / 2).cast("bigint"))
+        .withColumn("__tb", F.col("__t") - F.col("__m"))
+    )
+    at_t = y.select(key, F.col(order).alias("__t"), *[F.col(f"__y_{v}").alias(f"__yt_{v}") for v in names])
+    at_back = y.select(key, F.col(order).alias("__tb"), *[F.col(f"__y_{v}").alias(f"__yb_{v}") for v in names])
+    r = out.join(at_t, [key, "__t"], "left").join(at_back, [key, "__tb"], "left")
+    cols = []
+    for v in names:
         ahead = F.when(
             F.col("__t") > F.col("__tmax"),
-            F.col("__ylast") * F.exp(-F.lit(decay) * (F.col("__t") - F.col("__tmax")).cast("double")),
-        ).otherwise(F.col("__yt"))
-        back = F.coalesce(F.col("__yb"), F.lit(0.0)) * F.exp(-F.lit(decay) * F.col("__m").cast("double"))
-        col = (F.lit(dt) * (ahead - back)).alias(f"{v}{suffix}")
-        result = result.join(r.select(key, order, col), [key, order], "inner")
-    return result.select(key, order, *[f"{v}{suffix}" for v in values])
+            F.col(f"__last_{v}") * F.exp(-F.lit(decay) * (F.col("__t") - F.col("__tmax")).cast("double")),
+        ).otherwise(F.col(f"__yt_{v}"))
+        back = F.coalesce(F.col(f"__yb_{v}"), F.lit(0.0)) * F.exp(-F.lit(decay) * F.col("__m").cast("double"))
+        cols.append((F.lit(dt) * (ahead - back)).alias(f"{v}{suffix}"))
+    return r.select(key, order, *cols)
 
 
 def hann(n: int) -> np.ndarray:
