@@ -12,7 +12,7 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Age bands of the survey report: two closed ranges, everything else is the catch-all.
+# Age bands of the profile report: two closed ranges, everything else is the catch-all.
 AGE_BANDS = [("18-30", 18, 30), ("31-60", 31, 60)]
 AGE_CATCH_ALL = "61+"
 

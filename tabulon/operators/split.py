@@ -64,7 +64,7 @@ def stratified_folds(df: DataFrame, id_col: str, label: str, k: int = 5, seed: i
 
 
 def _u_sql(id_col: str, seed: int, tag: str) -> str:
-    """DuckDB form of the seeded draw, for reference SQL."""
+    """DuckDB form of the seeded draw, for the SQL definitions."""
     return (
         f"((('0x' || substr(md5('{seed}:{tag}:' || {id_col}::VARCHAR), 1, 13))::BIGINT)::DOUBLE + 0.5) "
         f"/ 4503599627370496.0"

@@ -128,7 +128,7 @@ def digits_ordered_split(spark: SparkSession, root: str, test_fraction: float =
     return ordered_split_of(digits, "image_id", test_fraction).select("image_id", "split")
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------------
+# --- SQL definitions (DuckDB) --------------------------------------------------------
 
 _VALID = (
     "(SELECT * FROM images WHERE pixels IS NOT NULL AND len(pixels) = height * width "

@@ -114,7 +114,7 @@ def patients_csv_ingest(spark: SparkSession, root: str) -> DataFrame:
     return ingest_patients_csv(spark, root, fresh_path(spark, "patients-csv"))
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------------
+# --- SQL definitions (DuckDB) --------------------------------------------------------
 
 _CLEAN = """(SELECT patient_id, pregnancies, nullif(glucose, 0) AS glucose, nullif(blood_pressure, 0) AS blood_pressure,
   nullif(skin_thickness, 0) AS skin_thickness, nullif(insulin, 0) AS insulin, nullif(bmi, 0) AS bmi, pedigree, age, outcome

@@ -1,4 +1,4 @@
-"""Statistical profile of the people survey table.
+"""Statistical profile of the people questionnaire table.
 
 Each function below is one table of the profile.  The ``*_of`` functions take the
 people DataFrame (so they compose and are easy to test); the functions named after
@@ -351,7 +351,7 @@ def people_csv_export(spark: SparkSession, root: str) -> DataFrame:
     return export_people_csv(spark, root, fresh_path(spark, "people-csv"))
 
 
-# --- reference SQL (DuckDB, tables registered as views under their names) -------
+# --- SQL definitions (DuckDB, tables registered as views under their names) ----
 
 _BAND = "CASE WHEN age BETWEEN 18 AND 30 THEN '18-30' WHEN age BETWEEN 31 AND 60 THEN '31-60' ELSE '61+' END"
 _AMT = "CASE WHEN isnan(amount) THEN NULL ELSE amount END"

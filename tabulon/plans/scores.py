@@ -141,7 +141,7 @@ def score_binary_metrics(spark: SparkSession, root: str, positive: int = 1) -> D
     return m.select("model", "accuracy", "precision", "recall", "f1")
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------------
+# --- SQL definitions (DuckDB) --------------------------------------------------------
 
 _DEDUP = "(SELECT * FROM score_log QUALIFY row_number() OVER (PARTITION BY score_id) = 1)"
 _PRED = "(list_position(logits, list_max(logits)) - 1)::INTEGER"

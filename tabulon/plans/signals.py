@@ -51,7 +51,7 @@ def signal_smooth_spectrum(spark: SparkSession, root: str) -> DataFrame:
     return smooth_and_spectrum(spark, root, fresh_path(spark, "signals"))
 
 
-# Reference SQL for the cross-spectrum: the DFT as explicit cosine and sine sums.
+# SQL definition of the cross-spectrum: the DFT as explicit cosine and sine sums.
 SIGNAL_CROSS_SPECTRUM_SQL = """
 WITH s AS (SELECT DISTINCT series_id, i, x, y FROM signals),
 n AS (SELECT series_id, count(*) AS n FROM s GROUP BY series_id),

@@ -1,4 +1,4 @@
-"""Order-insensitive comparison of a Spark result with reference rows."""
+"""Order-insensitive comparison of a Spark result with rows from an SQL definition."""
 
 import math
 
