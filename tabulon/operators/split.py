@@ -72,7 +72,7 @@ def _u_sql(id_col: str, seed: int, tag: str) -> str:
 
 
 def stratified_split_sql(table: str, id_col: str, label: str, test_fraction: float, seed: int) -> str:
-    """Reference SQL for ``stratified_split`` over a table or subquery."""
+    """SQL definition of ``stratified_split`` over a table or subquery."""
     u = _u_sql(id_col, seed, "split")
     return f"""
 WITH t AS (SELECT {id_col}, {label}, {u} AS u FROM {table}),
