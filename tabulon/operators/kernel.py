@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabulon.functions.columns import seeded_uniform
-from tabulon.session import ship_package
+from tabulon.session import ship_package, training_layout
 
 
 def rbf(a: np.ndarray, b: np.ndarray, gamma: float) -> np.ndarray:
@@ -94,7 +94,7 @@ def fit_rbf_svm(
     mapping = NystroemMap(choose_landmarks(train, id_col, features, landmarks, seed), gamma)
     n = train.count()
     data = nystroem_features(train, mapping, features, [id_col, label]).withColumn(label, F.col(label).cast("double"))
-    data = data.checkpoint(eager=True)
+    data = training_layout(data).checkpoint(eager=True)
     svc = LinearSVC(regParam=1.0 / (c * n), standardization=False, maxIter=max_iter, labelCol=label)
     model = OneVsRest(classifier=svc, labelCol=label, parallelism=8).fit(data)
     return mapping, model

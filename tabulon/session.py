@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(
@@ -96,3 +96,14 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
     spark.sparkContext.addPyFile(archive)
     _SHIPPED.add(app)
+
+
+def training_layout(df: DataFrame) -> DataFrame:
+    """At most one partition per task slot, for iterative learners.
+
+    MLlib learners make one pass (and one task per partition) per iteration; a
+    table left with many tiny shuffle partitions turns every iteration into
+    hundreds of near-empty tasks.  Coalescing needs no shuffle.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    return df.coalesce(max(1, slots))
