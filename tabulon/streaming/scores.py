@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tabulon.streaming import use_rocksdb_state
+
 from tabulon.functions.columns import argmax, round_half_even
 from tabulon.sources.tables import SCHEMAS
 
@@ -25,6 +27,7 @@ def start_error_rate_stream(
     files_per_batch: int = 1,
     available_now: bool = True,
 ) -> StreamingQuery:
+    use_rocksdb_state(spark)
     stream = (
         spark.readStream.schema(SCHEMAS["score_log"])
         .option("maxFilesPerTrigger", files_per_batch)
