@@ -93,3 +93,58 @@ def weather_generate(spark: SparkSession, root: str, seed: int = 42) -> DataFram
     """As many generated readings as the stored weather table has rows."""
     n = read_table(spark, root, "weather").count()
     return generate_weather(spark, n, seed)
+
+
+# --- SQL definition (DuckDB) of people_generate with seed 42 ---------------------
+
+
+def _u_sql(tag: str, seed: int = 42, id_col: str = "person_id") -> str:
+    return (
+        f"(((('0x' || substr(md5('{seed}:{tag}:' || {id_col}::VARCHAR), 1, 13))::BIGINT)::DOUBLE + 0.5) "
+        f"/ 4503599627370496.0)"
+    )
+
+
+def _people_generate_sql(seed: int = 42) -> str:
+    vocab = []
+    for kind in ("first_name", "last_name", "city"):
+        vocab.append(
+            f"v_{kind} AS (SELECT row_number() OVER (ORDER BY vocab_id) AS k, value FROM vocabulary WHERE kind = '{kind}'),"
+            f" n_{kind} AS (SELECT count(*) AS n FROM v_{kind})"
+        )
+    band = _u_sql("age:band", seed)
+    val = _u_sql("age:value", seed)
+    total = float(sum(w for _, _, w in AGE_BANDS))
+    age_cases, edge = [], 0.0
+    for i, (lo, hi, w) in enumerate(AGE_BANDS):
+        edge += w
+        expr = f"{lo} + floor({val} * {hi - lo + 1})"
+        age_cases.append(f"ELSE {expr}" if i == len(AGE_BANDS) - 1 else f"WHEN {band} * {total} < {edge} THEN {expr}")
+    z = f"sqrt(-2.0 * ln({_u_sql('amount:1', seed)})) * cos({2 * 3.141592653589793!r} * {_u_sql('amount:2', seed)})"
+    amount = f"round_even(greatest(0.0, {AMOUNT_MEAN} + {AMOUNT_SD} * {z}) * 100, 0) / 100"
+    ctotal = float(sum(w for _, _, w in COLORS))
+    color_cases, edge = [], 0.0
+    for i, (_, _, w) in enumerate(COLORS[:-1]):
+        edge += w
+        color_cases.append(f"WHEN {_u_sql('color', seed)} * {ctotal} < {edge} THEN {i}")
+    palette = ", ".join(f"({i}, '{c}', '{h}')" for i, (c, h, _) in enumerate(COLORS))
+    picks = ", ".join(
+        f"floor({_u_sql('vocab:' + kind, seed)} * (SELECT n FROM n_{kind})) + 1 AS k_{kind}"
+        for kind in ("first_name", "last_name", "city")
+    )
+    return f"""
+WITH {", ".join(vocab)},
+palette AS (SELECT * FROM (VALUES {palette}) t(idx, name, rgb)),
+ids AS (SELECT range AS person_id FROM range(0, (SELECT count(*) FROM people))),
+d AS (SELECT person_id, {picks},
+        (CASE {" ".join(age_cases)} END)::INTEGER AS age, {amount} AS amount,
+        CASE {" ".join(color_cases)} ELSE {len(COLORS) - 1} END AS color_idx
+      FROM ids)
+SELECT d.person_id, f.value AS first_name, l.value AS last_name, c.value AS city, d.age, d.amount,
+       p.name AS color, p.rgb AS color_rgb
+FROM d LEFT JOIN v_first_name f ON f.k = d.k_first_name LEFT JOIN v_last_name l ON l.k = d.k_last_name
+LEFT JOIN v_city c ON c.k = d.k_city JOIN palette p ON p.idx = d.color_idx
+"""
+
+
+PEOPLE_GENERATE_SQL = _people_generate_sql(42)
