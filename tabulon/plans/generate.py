@@ -148,3 +148,25 @@ LEFT JOIN v_city c ON c.k = d.k_city JOIN palette p ON p.idx = d.color_idx
 
 
 PEOPLE_GENERATE_SQL = _people_generate_sql(42)
+
+
+def _weather_generate_sql(seed: int = 42) -> str:
+    def u(tag: str) -> str:
+        return _u_sql(tag, seed, "reading_id")
+
+    two_pi = f"{2 * 3.141592653589793!r}::DOUBLE"
+    cols = [f"({lo} + floor({u(c)} * {hi - lo + 1}))::INTEGER AS {c}" for c, (lo, hi) in WEATHER_RANGES.items()]
+    cols += [f"{lo!r} + {u(c)} * {hi - lo!r} AS {c}" for c, (lo, hi) in WEATHER_UNIFORM.items()]
+    noise = f"0.0 + 2.0 * (sqrt(-2.0 * ln({u('noise:1')})) * cos({two_pi} * {u('noise:2')}))"
+    temp = (
+        f"10.0 + 12.0 * sin({two_pi} * (day_of_year - 80.0) / 365.0) + 5.0 * sin({two_pi} * (hour - 6.0) / 24.0)"
+        f" - 0.04 * humidity + 0.03 * (pressure - 1000.0) - 0.3 * wind_speed + {noise}"
+    )
+    return f"""
+WITH ids AS (SELECT range AS reading_id FROM range(0, (SELECT count(*) FROM weather))),
+g AS (SELECT reading_id, {", ".join(cols)} FROM ids)
+SELECT reading_id, day_of_year, hour, humidity, pressure, wind_speed, {temp} AS temperature FROM g
+"""
+
+
+WEATHER_GENERATE_SQL = _weather_generate_sql(42)
