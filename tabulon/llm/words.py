@@ -11,7 +11,10 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 U64 = np.uint64
 _BASE = 0x9E3779B97F4A7C15
@@ -91,3 +94,40 @@ def shingle_hashes(words: np.ndarray, bounds: np.ndarray, width: int) -> tuple[n
         word = words[np.minimum(at + k, max(len(words) - 1, 0))] if len(words) else words
         out = np.where(inside, mix(out * U64(_BASE) + word + U64(1)), out)
     return out, begin
+
+
+def ngram_counts(docs: DataFrame, bits: int, widths: tuple[int, ...] = (1,), distinct: bool = False) -> np.ndarray:
+    """How often word n-grams of ``docs.text`` fall in each of 2**bits hash buckets.
+
+    All texts are counted.  Tasks count into arrays of that fixed size, which Spark adds up, so
+    what reaches the driver doesn't depend on the corpus.  ``distinct`` counts an n-gram once per text.
+    """
+    size, chunk = 1 << bits, 1 << min(bits, 12)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(size, np.int64)
+        for batch in batches:
+            for _, _, data, offsets in pieces(batch.column(0)):
+                words, bounds = word_hashes(data, offsets)
+                for width in widths:
+                    found, begin = (words, bounds) if width == 1 else shingle_hashes(words, bounds, width)
+                    if distinct:
+                        found = np.concatenate([np.zeros(0, U64), *(np.unique(found[a:b]) for a, b in zip(begin, begin[1:]))])
+                    counts += np.bincount((found & U64(size - 1)).astype(np.int64), minlength=size)
+        if counts.any():
+            rows = counts.reshape(-1, chunk)
+            yield pa.RecordBatch.from_arrays([pa.array(range(len(rows)), pa.int32()), pa.array([x.tobytes() for x in rows])], ["part", "n"])
+
+    def add(rows: pd.DataFrame) -> pd.DataFrame:
+        total = sum(np.frombuffer(x, np.int64) for x in rows["n"])
+        return pd.DataFrame({"part": rows["part"].iloc[:1], "n": [total.tobytes()]})
+
+    kind = "part int, n binary"
+    text = docs.select(F.col("text").cast("string").alias("text"))
+    # Two steps, so that no task adds up the arrays of all others.
+    parts = text.mapInArrow(count, kind).withColumn("task", F.spark_partition_id() % 32)
+    parts = parts.groupBy("part", "task").applyInPandas(lambda rows: add(rows[["part", "n"]]), kind)
+    out = np.zeros(size, np.int64)
+    for row in parts.groupBy("part").applyInPandas(add, kind).collect():
+        out[row["part"] * chunk : (row["part"] + 1) * chunk] = np.frombuffer(row["n"], np.int64)
+    return out
