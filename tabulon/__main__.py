@@ -26,7 +26,8 @@ def main(argv: list[str] | None = None) -> None:
     sco = sub.add_parser("score-intake", help="score intake.parquet with the tuned patient tree")
     sco.add_argument("--input", required=True, help="folder holding patients.parquet and intake.parquet")
     sco.add_argument("--out", required=True)
-    parser.add_argument("--master", default=None, help="Spark master; omit when submitted to a cluster")
+    for job in (gen, rep, sco):
+        job.add_argument("--master", default=None, help="Spark master; omit when submitted to a cluster")
     args = parser.parse_args(argv)
     spark = build_session(args.master)
     if args.job == "generate-people":

@@ -71,3 +71,9 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one input table from ``root`` with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+
+
+def table_state(spark: SparkSession, root: str, name: str) -> list[list[str]]:
+    """Path, size and time of change of each file of a table, to tell whether it was replaced."""
+    files = spark.read.format("binaryFile").load(table_path(root, name)).select("path", "length", "modificationTime")
+    return sorted([str(value) for value in row] for row in files.collect())
