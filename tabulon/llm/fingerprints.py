@@ -1,6 +1,6 @@
 """Document fingerprints by consistent weighted sampling, in DataFrame functions only.
 
-The terms of a text are its words, weighted by how often they occur.  For each of ``SAMPLES``
+The terms of a text are its words, weighted by how often they occur.  For each of the
 samples every weighted term gets a height from gamma and uniform variates that hang on the
 term alone, and the lowest term is the sample.  Two texts have the same sample with a
 probability equal to their generalised Jaccard similarity (sum of smaller weights over sum of
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tabulon.sources.tables import table_path
 
-SAMPLES = 64
+SAMPLES = 32
 #: Samples that one row of the aggregation yields; more make its generated code too long to compile well.
 AT_ONCE = 4
 BLANKS = r"[\x20\x09-\x0D]+"
@@ -40,8 +40,8 @@ def _sample(number: int) -> Column:
     return F.shiftleft(F.floor((height + 128) * float(1 << 23)), 32).bitwiseOR(identity)
 
 
-def samples(texts: DataFrame, keys: list[str], text: str) -> DataFrame:
-    """(keys, fingerprint) of each row: an array of ``SAMPLES`` numbers, null without words.
+def samples(texts: DataFrame, keys: list[str], text: str, number: int = SAMPLES) -> DataFrame:
+    """(keys, fingerprint) of each row: an array of ``number`` samples, null without words.
 
     ``keys`` identify a row.  If ``texts`` is already partitioned by some of them, nothing is shuffled.
     """
@@ -49,7 +49,7 @@ def samples(texts: DataFrame, keys: list[str], text: str) -> DataFrame:
     terms = texts.select(*keys, F.explode_outer(words).alias("__word"))
     terms = terms.groupBy(*keys, F.xxhash64("__word").alias("__term")).agg(F.count("__word").alias("__weight"))
     terms = terms.withColumn("__log_weight", F.when(F.col("__weight") > 0, F.log("__weight")))
-    groups = terms.withColumn("__group", F.explode(F.array(*map(F.lit, range(SAMPLES // AT_ONCE)))))
+    groups = terms.withColumn("__group", F.explode(F.array(*map(F.lit, range(number // AT_ONCE)))))
     lowest = [F.min(_sample(k)).bitwiseAND(F.lit(0xFFFFFFFF)) for k in range(AT_ONCE)]
     groups = groups.groupBy(*keys, "__group").agg(F.array(*lowest).alias("__lowest"))
     ordered = F.sort_array(F.collect_list(F.struct("__group", "__lowest")))
@@ -58,7 +58,7 @@ def samples(texts: DataFrame, keys: list[str], text: str) -> DataFrame:
 
 def likeness(a: str, b: str) -> Column:
     """Share of equal samples, from 0 to 1."""
-    return F.size(F.filter(F.zip_with(a, b, lambda x, y: x.eqNullSafe(y)), lambda same: same)) / SAMPLES
+    return F.size(F.filter(F.zip_with(a, b, lambda x, y: x.eqNullSafe(y)), lambda same: same)) / F.size(a)
 
 
 def as_text(fingerprint: str) -> Column:
@@ -88,7 +88,7 @@ def with_next(docs: DataFrame, ranges: int) -> DataFrame:
     return both.withColumn("row", F.row_number().over(Window.partitionBy("part").orderBy("guest", "at", "text"))).drop("at")
 
 
-def edited_fingerprints(docs: DataFrame, ranges: int | None = None) -> DataFrame:
+def edited_fingerprints(docs: DataFrame, ranges: int | None = None, number: int = SAMPLES) -> DataFrame:
     """Fingerprints of all ``docs`` (doc_id, text) and of their edited texts, with their likeness.
 
     In an edited text the last half is replaced by as much from the start of the next document.
@@ -100,8 +100,9 @@ def edited_fingerprints(docs: DataFrame, ranges: int | None = None) -> DataFrame
     edited = F.concat(F.substring("text", F.lit(1), n - half), F.substring(following, F.lit(1), half))
     texts = with_next(docs, ranges).withColumn("edited", edited)
     facts = texts.select("part", "row", "guest", "doc_id", n.cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"))
-    both = texts.select("part", "row", F.explode(F.array(F.struct(F.lit(0).alias("kind"), "text"), F.struct(F.lit(1).alias("kind"), F.col("edited").alias("text")))).alias("x"))
-    prints = samples(both.select("part", "row", "x.kind", "x.text"), ["part", "row", "kind"], "text")
+    # The id goes along, so that both branches read one shuffle of the same columns.
+    both = texts.select("part", "row", "doc_id", F.explode(F.array(F.struct(F.lit(0).alias("kind"), "text"), F.struct(F.lit(1).alias("kind"), F.col("edited").alias("text")))).alias("x"))
+    prints = samples(both.select("part", "row", "doc_id", "x.kind", "x.text"), ["part", "row", "doc_id", "kind"], "text", number)
     prints = prints.groupBy("part", "row").agg(*[F.first(F.when(F.col("kind") == k, F.col("fingerprint")), True).alias(name) for k, name in enumerate(("own", "changed"))])
     found = facts.join(prints, ["part", "row"]).withColumn("following", F.lead("own").over(ordered)).where("not guest")
     return found.select(

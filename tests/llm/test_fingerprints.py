@@ -17,7 +17,7 @@ def test_edited_texts_and_likeness(spark, ranges):
     rng = np.random.default_rng(8)
     texts = [" ".join(f"w{x % 150}" for x in rng.zipf(1.3, int(rng.integers(50, 400)))) for _ in range(300)]
     rows = [(3 * k, t) for k, t in enumerate(texts)] + [(4, None), (5, "é"), (7, texts[0]), (7, texts[0]), (8, " \n "), (None, "first of all")]
-    got = edited_fingerprints(spark.createDataFrame(rows, "doc_id long, text string").repartition(4), ranges).collect()
+    got = edited_fingerprints(spark.createDataFrame(rows, "doc_id long, text string").repartition(4), ranges, 1024).collect()
     rows = sorted(((i, t or "") for i, t in rows), key=lambda r: (r[0] is not None, r[0] or 0, r[1]))
     errors, by_text, found = [], {}, {}
     for r in got:
@@ -33,7 +33,8 @@ def test_edited_texts_and_likeness(spark, ranges):
         assert by_text.setdefault(edited, r.edited_fingerprint) == r.edited_fingerprint
         if len(text.split()) > 40:
             errors += [r.near_edited - jaccard(text, edited), r.near_next - jaccard(text, after) if len(after) > 9 else 0]
-    assert abs(np.mean(errors)) < 0.02 and np.std(errors) < 0.08
+    # Texts share their common words and so their samples: errors don't average out, and 0.016 is one standard error.
+    assert abs(np.mean(errors)) < 0.04 and np.std(errors) < 0.03
 
 
 def test_no_rows_and_one_row(spark):
