@@ -16,6 +16,8 @@ import os
 import struct
 import uuid
 from collections.abc import Iterable, Iterator
+from functools import cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -35,8 +37,10 @@ CHECKSUM_FLAG = 0x80
 NULL_ID = -(1 << 63)
 #: Bytes of token ids after which a task begins another file.
 FILE_BYTES = 256 << 20
-#: Characters of word pieces whose ids a task remembers before it starts afresh.
-MEMORY_CHARS = 8_000_000
+#: Characters of word pieces whose ids a Python worker remembers.
+MEMORY_CHARS = 12_000_000
+
+MARKS = (",", ".")
 
 MANIFEST = "part int, number int, file string, documents long, tokens long"
 TOKENS = "doc_id long, start long, ids binary"
@@ -60,25 +64,46 @@ class Encoder:
         self.runs = re.compile(r"\s \s?| \s")
         self.known: dict[str, bytes] = {}
         self.chars = 0
-
-    def whole(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
+        self.marks = {x: self.whole(x) for x in MARKS}
+
+    def whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4").tobytes()
+
+    def learn(self, pieces: list[str]) -> None:
+        """Encode pieces apart from each other, in one call."""
+        if not pieces:
+            return
+        found = self.tokenizer.encode(pieces, is_pretokenized=True, add_special_tokens=False)
+        ids = np.array(found.ids, "<u4").tobytes()
+        ends = np.searchsorted(np.array(found.word_ids), np.arange(len(pieces)), side="right") * 4
+        begin = 0
+        for piece, end in zip(pieces, ends.tolist()):
+            self.known[piece] = ids[begin:end]
+            begin = end
+        self.chars += sum(map(len, pieces))
 
     def encode(self, text: str) -> bytes:
         if self.runs.search(text):
-            return self.whole([text])[0]
-        first, *rest = text.split(" ")
-        parts = [first, *(" " + x for x in rest)]
+            return self.whole(text)
+        if self.chars > MEMORY_CHARS:  # forget the half learnt first
+            self.known = dict(islice(self.known.items(), len(self.known) // 2, None))
+            self.chars = sum(map(len, self.known))
+        parts = text.replace(" ", "\0 ").split("\0") if "\0" not in text else [text]
         new = [x for x in dict.fromkeys(parts) if x not in self.known]
-        if new:
-            if self.chars > MEMORY_CHARS:
-                self.known, self.chars, new = {}, 0, list(dict.fromkeys(parts))
-            self.known.update(zip(new, self.whole(new)))
-            self.chars += sum(map(len, new))
+        if new:  # a comma or full stop after a letter has an id of its own
+            ended = {x: x[:-1] for x in new if x[-1:] in MARKS and x[-2:-1].isalpha()}
+            words = dict.fromkeys(ended.get(x, x) for x in new)
+            self.learn([x for x in words if x not in self.known])
+            self.known.update((x, self.known[word] + self.marks[x[-1]]) for x, word in ended.items())
         return b"".join(map(self.known.__getitem__, parts))
 
 
+@cache
+def encoder(definition: str) -> Encoder:
+    """One encoder for all tasks that a Python worker runs in turn."""
+    return Encoder(definition)
+
+
 def _skippable(magic: int, payload: bytes) -> bytes:
     return struct.pack("<II", magic, len(payload)) + payload
 
@@ -146,7 +171,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        encoder, part, done, out = Encoder(definition.value), TaskContext.get().partitionId(), [], None
+        ids_of, part, done, out = encoder(definition.value), TaskContext.get().partitionId(), [], None
 
         def finish() -> None:
             out.close()
@@ -157,7 +182,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
                 if out is None:
                     path = f"{folder}/{part:06d}-{len(done):04d}-{uuid.uuid4().hex[:12]}.zst"
                     out = TokenFile(path)
-                out.add(doc_id.as_py(), encoder.encode(text.as_py() or "") + end)
+                out.add(doc_id.as_py(), ids_of.encode(text.as_py() or "") + end)
                 if out.size >= FILE_BYTES:
                     finish()
                     out = None
