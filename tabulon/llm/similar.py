@@ -82,6 +82,13 @@ def search(asked: np.ndarray, records: list[np.ndarray]) -> np.ndarray:
     return left[counts[left] >= need[left]]
 
 
+def _stored(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` as a table in the shared folder, whose size Spark knows when it plans joins."""
+    path = fresh_path(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Those of the ``pairs`` (a, b) that are similar; ``sets`` holds (id, keys)."""
     asked = pairs.groupBy("a").agg(F.ceil(F.count("*") / (16 * RECORDS)).cast("int").alias("parts"))
@@ -145,9 +152,8 @@ def similar_groups(docs: DataFrame) -> DataFrame:
                 columns = [pa.array(n, pa.int64()), pa.array(np.array(ids, U64).view(np.int64)), pa.array([x.view(np.int64) for x in prefixes], pa.list_(pa.int64()))]
                 yield pa.RecordBatch.from_arrays([piece.column(0), piece.column(2), *columns], ["doc_id", "row", "n", "id", "prefix"])
 
-    path = fresh_path(spark, "shingle-sets")
-    docs.mapInArrow(index, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, row long, n long, id long, prefix array<long>").write.parquet(path)
-    facts = spark.read.parquet(path)
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    facts = _stored(docs.mapInArrow(index, f"doc_id {kind}, row long, n long, id long, prefix array<long>"), "shingle-sets")
 
     # (key, member) of every indexed shingle that several sets have.
     once = facts.where("n > 0").groupBy("id").agg(F.first("n").alias("n"), F.first("prefix").alias("prefix"))
@@ -155,26 +161,27 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     extra = F.greatest(F.shiftrightunsigned("key", 56) - HOT, F.lit(0)).cast("int")
     postings = postings.withColumn("part", F.pmod("id", F.expr("1L") * F.pow(F.lit(2), extra).cast("long")))
     listed = postings.withColumn("members", F.count("*").over(Window.partitionBy("key", "part"))).where((F.col("members") > 1) | (extra > 0))
-    path = fresh_path(spark, "shingle-lists")
-    listed.select("key", F.struct("id", "n", "at").alias("member")).write.parquet(path)
-    lists = spark.read.parquet(path)
+    lists = _stored(listed.select("key", F.struct("id", "n", "at").alias("member")), "shingle-lists")
 
-    members = lists.select("member.id").distinct().join(facts.groupBy("id").agg(F.min("row").alias("row")), "id")
-    texts = docs.select("row", "text").join(members, "row").dropDuplicates(["id"]).select("id", "text")
+    def sets_of(pairs: DataFrame) -> DataFrame:
+        """(id, keys) of the sets in ``pairs``, made from their texts again."""
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+        wanted = _stored(wanted.join(facts.groupBy("id").agg(F.min("row").alias("row")), "id"), "sets-to-compare")
+        texts = docs.select("row", "text").join(wanted, "row").select("id", "text")
+        return _stored(texts.mapInArrow(whole, "id long, keys binary"), "compared-sets")
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()  # repeated rows have one set in each task
         for batch in batches:
+            new = [x not in seen and not seen.add(x) for x in batch.column(0).to_pylist()]
+            batch = batch.filter(pa.array(new, pa.bool_()))
             keys = pa.array((x.tobytes() for x in ordered_sets(batch.column(1), classes.value)), pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column(0), keys], ["id", "keys"])
 
-    path = fresh_path(spark, "listed-sets")
-    texts.mapInArrow(whole, "id long, keys binary").write.parquet(path)
-    sets = spark.read.parquet(path)
-
     firsts = lists.groupBy("key").agg(F.min("member").alias("first"))
     pairs = lists.join(firsts, "key").where("first.id != member.id").where(_possible("first", "member"))
-    pairs = pairs.select(F.col("first.id").alias("a"), F.col("member.id").alias("b")).distinct().checkpoint()
-    links = _links(pairs, sets).checkpoint()
+    pairs = _stored(pairs.select(F.col("first.id").alias("a"), F.col("member.id").alias("b")).distinct(), "pairs")
+    links = _links(pairs, sets_of(pairs)).checkpoint()
 
     groups = components(links)
     grouped = lists.withColumn("id", F.col("member.id")).join(groups, "id", "left")
@@ -183,8 +190,9 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     grouped = grouped.join(mixed, "key")
     a, b = (grouped.select("key", F.col("member").alias(x), F.col("component").alias(f"component_{x}")) for x in "ab")
     more = a.join(b, "key").where("a.id < b.id and component_a != component_b").where(_possible("a", "b"))
-    more = more.select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct().join(pairs, ["a", "b"], "left_anti").checkpoint()
-    groups = components(links.union(_links(more, sets)))
+    more = more.select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct()
+    more = _stored(more.join(pairs, ["a", "b"], "left_anti"), "more-pairs")
+    groups = components(links.union(_links(more, sets_of(more))))
 
     found = facts.join(groups, "id", "left").select("doc_id", "row", F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("group"))
     smallest = found.where("n_shingles > 0").groupBy("group").agg(F.min("doc_id").alias("smallest"))
