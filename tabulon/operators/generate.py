@@ -67,11 +67,10 @@ def clipped_normal_money(id_col: Column | str, seed: int, tag: str, mean: float,
     return round_half_even(F.greatest(F.lit(0.0), normal(id_col, seed, tag, mean, sd)), 2)
 
 
-def draw_from(df: DataFrame, id_col: str, vocabulary: DataFrame, kind: str, out: str, seed: int, broadcast_limit: int = 1_000_000) -> DataFrame:
+def draw_from(df: DataFrame, id_col: str, vocabulary: DataFrame, kind: str, out: str, seed: int) -> DataFrame:
     """Add ``out``: a value of ``kind`` drawn uniformly from the vocabulary.
 
     Values are numbered within their kind by vocab_id; each row draws a number.
-    The vocabulary side is broadcast only after checking its size.
     """
     values = vocabulary.where(F.col("kind") == kind).select(
         F.row_number().over(Window.orderBy("vocab_id")).alias("__k"),
@@ -81,5 +80,4 @@ def draw_from(df: DataFrame, id_col: str, vocabulary: DataFrame, kind: str, out:
     if size == 0:
         return df.withColumn(out, F.lit(None).cast("string"))
     pick = (F.floor(seeded_uniform(id_col, seed, f"vocab:{kind}") * F.lit(size)) + 1).cast("int").alias("__k")
-    side = F.broadcast(values) if size <= broadcast_limit else values
-    return df.withColumn("__k", pick).join(side, "__k", "left").drop("__k")
+    return df.withColumn("__k", pick).join(values, "__k", "left").drop("__k")

@@ -24,7 +24,9 @@ def confusion_counts(df: DataFrame, label: str, prediction: str, by: Sequence[st
     return df.groupBy(*by, label, prediction).agg(F.count(F.lit(1)).alias("count"))
 
 
-def confusion_matrix(df: DataFrame, label: str = "label", prediction: str = "prediction", by: Sequence[str] = ()) -> DataFrame:
+def confusion_matrix(
+    df: DataFrame, label: str = "label", prediction: str = "prediction", by: Sequence[str] = ()
+) -> DataFrame:
     """Full confusion matrix: every class seen as a label or a prediction, zeros included.
 
     The class list of each group is small (it is the label set), so the full grid
@@ -42,6 +44,16 @@ def confusion_matrix(df: DataFrame, label: str = "label", prediction: str = "pre
     )
 
 
+def numbered_confusion_matrix(df: DataFrame, classes: int) -> DataFrame:
+    """(label, prediction, count) for every pair of the classes 0 to ``classes`` - 1, zeros included."""
+    numbers = F.sequence(F.lit(0), F.lit(classes - 1))
+    grid = df.sparkSession.range(1).select(F.explode(numbers).alias("label"))
+    grid = grid.select("label", F.explode(numbers).alias("prediction"))
+    return grid.join(confusion_counts(df, "label", "prediction"), ["label", "prediction"], "left").select(
+        "label", "prediction", F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count")
+    )
+
+
 def per_class_counts(df: DataFrame, label: str, prediction: str, by: Sequence[str] = ()) -> DataFrame:
     """(by..., class, support, predicted, tp) for every class seen as label or prediction."""
     counts = confusion_counts(df, label, prediction, by)
@@ -147,6 +159,30 @@ def binary_metrics(
     )
 
 
+def binary_report(counts: DataFrame) -> DataFrame:
+    """The rows of ``classification_report`` for classes 0 and 1, from one row of tn, fp, fn and tp."""
+    tn, fp, fn, tp = map(F.col, ("tn", "fp", "fn", "tp"))
+    total = tn + fp + fn + tp
+
+    def row(name: str, precision: Column, recall: Column, f1: Column, support: Column) -> Column:
+        values = {"precision": precision, "recall": recall, "f1": f1, "support": support}
+        return F.struct(F.lit(name).alias("class"), *[value.alias(column) for column, value in values.items()])
+
+    zero = _ratio(tn, tn + fn), _ratio(tn, tn + fp), _ratio(2 * tn, 2 * tn + fp + fn), tn + fp
+    one = _ratio(tp, tp + fp), _ratio(tp, tp + fn), _ratio(2 * tp, 2 * tp + fp + fn), tp + fn
+    plain = [(a + b) / 2 for a, b in zip(zero[:3], one[:3])]
+    weighted = [_ratio(a * zero[3] + b * one[3], total) for a, b in zip(zero[:3], one[:3])]
+    null = F.lit(None).cast("double")
+    rows = [
+        row("0", *zero),
+        row("1", *one),
+        row("accuracy", null, null, _ratio(tn + tp, total), total),
+        row("macro avg", *plain, total),
+        row("weighted avg", *weighted, total),
+    ]
+    return counts.select(F.inline(F.array(*rows)))
+
+
 def regression_metrics(df: DataFrame, actual: str = "actual", predicted: str = "predicted", by: Sequence[str] = ()) -> DataFrame:
     """rows, MAE, MSE, RMSE and R^2 = 1 - MSE / population variance of the actual values."""
     e = F.col(actual) - F.col(predicted)

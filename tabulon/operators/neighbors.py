@@ -54,7 +54,6 @@ def knn_join(
     k: int = 5,
     exclude_self: bool = True,
     approximate: bool = False,
-    max_rounds: int = 64,
 ) -> DataFrame:
     """For each query (qid, vec) the k nearest refs (rid, vec): (qid, rank, rid, distance).
 
@@ -86,7 +85,7 @@ def knn_join(
     offsets = F.array(*[F.array(*[F.lit(o) for o in off]) for off in itertools.product((-1, 0, 1), repeat=d)])
     pending = queries.select("qid", "vec").checkpoint(eager=True)
     done = []
-    for _ in range(max_rounds):
+    while True:  # ends at the latest when one cell covers all positions
         s = F.lit(size)
         cells = positions.select(_key(_cell(F.col("vec"), s)).alias("__key"), F.col("vec").alias("__rvec"), "rids")
         probes = pending.select(

@@ -22,11 +22,8 @@ SEED = 42
 DIGITS = 10
 
 
-def rbf_svm_report(spark: SparkSession, input_root: str, model_path: str) -> DataFrame:
-    """Fit on the training half, save the model, reload it and report held-out metrics.
-
-    A digit that neither the test half nor a prediction has gets a row of zeros.
-    """
+def rbf_svm_predictions(spark: SparkSession, input_root: str, model_path: str) -> DataFrame:
+    """Fit on the training half, save the model, reload it and predict the held-out half."""
     digits = digits_of(read_table(spark, input_root, "images")).select("image_id", "label", "pixels")
     split = ordered_split_of(digits, "image_id", 0.5).checkpoint(eager=True)
     train = split.where(F.col("split") == "train")
@@ -40,9 +37,16 @@ def rbf_svm_report(spark: SparkSession, input_root: str, model_path: str) -> Dat
         save_rbf_svm(spark, mapping, model, model_path)
         mapping, model = load_rbf_svm(spark, model_path)
         scored = predict_rbf_svm(test, mapping, model, "image_id", "pixels", ["image_id", "label"])
-        scored = scored.withColumn("prediction", F.array(*map(F.lit, seen))[F.col("prediction")])
-    else:
-        scored = test.withColumn("prediction", F.lit(seen[0] if seen else None).cast("int"))
+        return scored.withColumn("prediction", F.array(*map(F.lit, seen))[F.col("prediction")])
+    return test.withColumn("prediction", F.lit(seen[0] if seen else None).cast("int"))
+
+
+def rbf_svm_report(spark: SparkSession, input_root: str, model_path: str) -> DataFrame:
+    """Held-out metrics of the classifier.
+
+    A digit that neither the test half nor a prediction has gets a row of zeros.
+    """
+    scored = rbf_svm_predictions(spark, input_root, model_path)
     report = metrics.classification_report(scored, "label", "prediction")
     absent = spark.range(DIGITS).select(F.col("id").cast("string").alias("class")).join(report, "class", "left_anti")
     zeros = [F.lit(0.0).alias(c) for c in ("precision", "recall", "f1")]
@@ -51,3 +55,9 @@ def rbf_svm_report(spark: SparkSession, input_root: str, model_path: str) -> Dat
 
 def digits_rbf_svm(spark: SparkSession, root: str) -> DataFrame:
     return rbf_svm_report(spark, root, fresh_path(spark, "digits-svm"))
+
+
+def digits_svm_confusion_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """True against predicted digits of the held-out half: 100 rows, zeros included."""
+    scored = rbf_svm_predictions(spark, root, fresh_path(spark, "digits-svm"))
+    return metrics.numbered_confusion_matrix(scored, DIGITS)

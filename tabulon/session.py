@@ -10,16 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(
-    master: str | None = None, app: str = "tabulon", partitions: int = 8, driver_memory: str | None = None
+    master: str | None = None, app: str = "tabulon", partitions: int | None = None, driver_memory: str | None = None
 ) -> SparkSession:
     """A session with the settings the jobs are written for.
 
     Adaptive execution re-plans joins and coalesces small shuffles at run time; the
-    session time zone is pinned to UTC so timestamps read the same everywhere.
+    session time zone is pinned to UTC so timestamps read the same everywhere.  The
+    number of shuffle partitions is the cluster's own unless ``partitions`` is given.
     """
     builder = (
         SparkSession.builder.appName(app)
-        .config("spark.sql.shuffle.partitions", str(partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -27,6 +27,8 @@ def build_session(
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
     )
+    if partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(partitions))
     if master:
         builder = builder.master(master)
     if driver_memory:

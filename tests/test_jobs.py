@@ -82,6 +82,18 @@ def test_network_history_checkpoints_and_summary(spark, root):
     assert all(abs(sum(r["probabilities"]) - 1) < 1e-9 for r in preds)
 
 
+def test_mistakes_of_the_scan_network_match_its_predictions(spark, root):
+    preds = scans.scans_predict(spark, root).collect()
+    matrix = {(r["label"], r["prediction"]): r["count"] for r in scans.scans_confusion_matrix(spark, root).collect()}
+    pairs = [(r["label"], r["prediction"]) for r in preds]
+    assert matrix == {(a, b): pairs.count((a, b)) for a in range(10) for b in range(10)}
+    wrong = sorted(scans.scans_misclassified(spark, root).collect())
+    expected = [(max(r["probabilities"]), r["image_id"]) for r in preds if r["label"] != r["prediction"]]
+    expected.sort(key=lambda x: (-x[0], x[1]))
+    assert [(r["rank"], r["image_id"]) for r in wrong] == [(n, i) for n, (_, i) in enumerate(expected, 1)]
+    assert all(r["gap"] == r["confidence"] - r["p_true"] >= 0 for r in wrong)
+
+
 def test_weather_forest_laws(spark, root):
     metrics = {r["metric"]: r["value"] for r in forest.weather_forest_regression(spark, root).collect()}
     assert set(metrics) == {"mae", "mse", "rmse", "r2"}

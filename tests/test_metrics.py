@@ -40,3 +40,22 @@ def test_regression_metrics(spark):
     assert r["mae"] == pytest.approx(2 / 3)
     assert r["mse"] == pytest.approx(2 / 3)
     assert r["r2"] == pytest.approx(1 - (2 / 3) / (8 / 3))
+
+
+def test_binary_report_equals_the_report_of_the_rows(spark):
+    rows = [(0, 0)] * 5 + [(0, 1)] * 2 + [(1, 0)] * 3 + [(1, 1)] * 7
+    df = spark.createDataFrame(rows, "label int, prediction int")
+    got = metrics.binary_report(metrics.binary_metrics(df)).collect()
+    expected = {r["class"]: r for r in metrics.classification_report(df).collect()}
+    assert [r["class"] for r in got] == ["0", "1", "accuracy", "macro avg", "weighted avg"]
+    for r in got:
+        assert r["support"] == expected[r["class"]]["support"]
+        assert r[1:4] == pytest.approx(expected[r["class"]][1:4])
+    empty = metrics.binary_report(metrics.binary_metrics(df.limit(0))).collect()
+    assert [r["f1"] for r in empty] == [0.0] * 5
+
+
+def test_numbered_matrix_holds_absent_classes(spark):
+    df = spark.createDataFrame([(0, 2), (0, 2), (1, 1)], "label int, prediction int")
+    got = {(r["label"], r["prediction"]): r["count"] for r in metrics.numbered_confusion_matrix(df, 4).collect()}
+    assert len(got) == 16 and got[0, 2] == 2 and got[1, 1] == 1 and sum(got.values()) == 3
