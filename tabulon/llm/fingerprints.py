@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from tabulon.sources.tables import table_path
 
-SAMPLES = 32
+#: The standard error of a likeness of 0.5 is 0.063.
+SAMPLES = 64
 #: Samples that one row of the aggregation yields; more make its generated code too long to compile well.
 AT_ONCE = 4
 BLANKS = r"[\x20\x09-\x0D]+"

@@ -41,3 +41,8 @@ def test_no_rows_and_one_row(spark):
     assert edited_fingerprints(spark.createDataFrame([], "doc_id long, text string")).count() == 0
     (row,) = edited_fingerprints(spark.createDataFrame([(1, "a b")], "doc_id long, text string")).collect()
     assert row.near_next == 1 and row.edited_sha256 == hashlib.sha256(b"a a").hexdigest()
+
+
+def test_likeness_comes_in_fine_steps(spark):
+    (row,) = edited_fingerprints(spark.createDataFrame([(1, "a b c")], "doc_id long, text string")).collect()
+    assert len(row.fingerprint) >= 64 * 8
