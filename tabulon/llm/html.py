@@ -5,6 +5,8 @@ its characters outside links, or 0 where it belongs to a menu, an advert, a form
 another kind of boilerplate, or lies outside the page's marked article.  Weights are
 summed over a sliding window of lines.  The text begins where the sums surge and ends
 where they dive for the last time; lines between the two points are kept.
+
+A form is no boilerplate if it holds an article or most of the page's text: some sites wrap whole pages in one.
 """
 
 from __future__ import annotations
@@ -22,8 +24,8 @@ from tabulon.sources.tables import table_path
 
 #: Lines summed together.
 WINDOW = 3
-#: On pages without a marked article, a run of lines counts from this share of the longest run.
-RUN_SHARE = 0.25
+#: On pages without a marked article, text begins and ends with runs of so many characters outside links a line.
+DENSE = 15
 #: Pages parsed before their results are handed on.
 ROWS = 256
 
@@ -38,7 +40,7 @@ INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label", "mark",
     "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr", "img", "br",
 }
-OUTSIDE = {"head", "nav", "footer", "aside", "form", "button", "select", "dialog", "menu"}
+OUTSIDE = {"head", "nav", "footer", "aside", "button", "select", "dialog", "menu"}
 ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "form", "dialog", "alert", "menu"}
 #: Words in class names and ids that mark boilerplate.
 NAMES = {
@@ -74,7 +76,8 @@ def page_lines(html: str) -> list[tuple[str, int, bool]]:
     """
     lines: list[tuple[str, int, bool]] = []
     parts: list[str] = []
-    plain = at = links = article = depth = 0
+    plain = at = links = article = depth = hidden = 0
+    forms: list[list[int]] = []  # first line, line after the last or -1, and whether an article begins inside
     skipped = ""  # the boilerplate element that is open, and how often elements of its name are nested in it
 
     def end_line() -> None:
@@ -88,7 +91,9 @@ def page_lines(html: str) -> list[tuple[str, int, bool]]:
     while at < len(html):
         found = TAG.search(html, at)
         text = html[at : found.start() if found else len(html)]
-        if text and not skipped:
+        if skipped:
+            hidden += len(text.strip())
+        elif text:
             parts.append(text)
             plain += 0 if links else len(text.strip())
         if not found:
@@ -119,6 +124,8 @@ def page_lines(html: str) -> list[tuple[str, int, bool]]:
             parts.append(" ")
         if tag == "a":
             links = 0 if closing else 1
+        if tag == "form" and closing and forms and forms[-1][1] < 0:
+            forms[-1][1] = len(lines)
         if closing:
             article -= tag in ("article", "main") and article > 0
             continue
@@ -126,8 +133,18 @@ def page_lines(html: str) -> list[tuple[str, int, bool]]:
             end_line()
             lines.append(("", 0, article > 0))
             skipped, depth = tag, 1
-        article += tag in ("article", "main") and not skipped
+        elif tag == "form" and not (forms and forms[-1][1] < 0):
+            forms.append([len(lines), -1, 0])
+        elif tag in ("article", "main"):
+            article += 1
+            if forms and forms[-1][1] < 0:
+                forms[-1][2] = 1
     end_line()
+    half = (hidden + sum(len(text) for text, _, _ in lines)) / 2
+    for begin, end, holds_article in reversed(forms):
+        end = len(lines) if end < 0 else end
+        if not holds_article and sum(len(text) for text, _, _ in lines[begin:end]) <= half:
+            lines[begin:end] = [("", 0, False)]
     return lines
 
 
@@ -159,8 +176,8 @@ def main_text(html: str | None) -> str:
     if not runs:
         return ""
     if not marked:
-        least = RUN_SHARE * max(run[2] for run in runs)
-        runs = [run for run in runs if run[2] >= least]
+        longest = max(run[2] for run in runs)
+        runs = [run for run in runs if run[2] == longest or run[2] >= DENSE * sum(weights[i] > 0 for i in range(run[0], run[1] + 1))]
     kept = lines[runs[0][0] : runs[-1][1] + 1]
     return "\n".join(text for text, _, inside in kept if text and inside >= marked)
 

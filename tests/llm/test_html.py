@@ -21,6 +21,20 @@ def test_page_without_marked_article():
     assert main_text(html) == "\n".join([long.strip(), "Short.", long.strip()])
 
 
+def test_short_paragraphs_around_link_lists_are_kept():
+    long = "A sentence that is long enough to stand out. " * 20
+    links = "<ul><li><a href=1>a</a><li><a href=2>b</a><li><a href=3>c</a></ul>"
+    text = main_text(PAGE % f"<p>This is how it began.</p>{links}<p>{long}</p>{links}<p>That is how it ended.</p>{links}<p>Top</p>")
+    assert text.startswith("This is how it began.\n") and text.endswith("\nThat is how it ended.")
+
+
+def test_page_wrapped_in_a_form():
+    search = "<form><p>Search</p></form>"
+    assert main_text(f"<body><form id=f><nav>Home</nav><article><p>Text.</p></article></form>{search}") == "Text."
+    assert main_text(f"<body>{search}<form id=f><nav>Home</nav><p>Text of the whole page.</p><button>Go</button></form>") == "Text of the whole page."
+    assert main_text("<article><p>Text of the page.</p><form><p>Mail</p></form><p>End.</p></article>") == "Text of the page.\nEnd."
+
+
 def test_broken_and_empty_pages():
     assert main_text(None) == main_text("") == main_text("<p> </p>") == main_text(PAGE % "") == ""
     assert main_text("<article><p>Cut &amp") == "Cut &"
