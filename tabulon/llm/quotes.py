@@ -3,8 +3,9 @@
 A quoted line starts with one or more ``>``, perhaps with spaces between them; their number
 is its level.  A passage is a run of lines of one level.  Each line that a message quotes at the
 first level, and each it wrote itself, is normalised (lower case, single spaces) and hashed.  A
-message replies to the earlier message that was first to write most of what it quotes; ties go
-to the latest.  Deeper levels quote what that message quoted in turn; they link a message only if its first level matches nothing.
+message replies to the latest earlier message that it quotes whole: with what that one quoted in
+turn, or else its own lines.  If there is none, each quoted line is told by its latest earlier
+writer, and the one with most of the quoted text is answered; ties go to the latest.  Deeper levels quote what that message quoted in turn; they link a message only if its first level matches nothing.
 
 Messages (id, text) are ordered by id.  Rows without an id are left out, as nothing can refer to
 them; rows that share an id count as one message, the first text in order.  Null texts are empty.
@@ -12,11 +13,13 @@ them; rows that share an id count as one message, the first text in order.  Null
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabulon.session import ensure_checkpoint_dir
 
+#: Ranges of ids that the writers of one passage are dealt over.
+RANGES = 256
 MARKS = r"^\s*((?:>\s?)+)"
 
 
@@ -32,16 +35,45 @@ def _normalised(line: str) -> Column:
     return F.trim(F.regexp_replace(F.lower(line), r"\s+", " "))
 
 
+def _latest_writers(events: DataFrame) -> DataFrame:
+    """The quoting ``events`` (id, level, passage, ...) with ``parent``, the latest earlier message with the passage at level 0.
+
+    Each passage is read once in order of ids, range by range, so no pairs of its writers and quoters arise.
+    """
+    shares = F.array(*[F.lit(k / RANGES) for k in range(1, RANGES)])
+    bounds = events.agg(F.percentile_approx("id", shares, F.lit(10 * RANGES)).alias("bounds"))
+    dealt = events.crossJoin(F.broadcast(bounds)).withColumn("range", F.size(F.filter("bounds", lambda bound: bound <= F.col("id")))).drop("bounds")
+    writer = F.when(F.col("level") == 0, F.col("id"))
+    last = dealt.groupBy("passage", "range").agg(F.max(writer).alias("last"), F.max("level").alias("level"))
+    before = Window.partitionBy("passage").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    last = last.withColumn("before", F.max("last").over(before)).where("level > 0").select("passage", "range", "before")
+    inside = Window.partitionBy("passage", "range").orderBy("id").rangeBetween(Window.unboundedPreceding, -1)
+    found = dealt.withColumn("inside", F.max(writer).over(inside)).where("level > 0").join(last, ["passage", "range"])
+    return found.withColumn("parent", F.coalesce("inside", "before")).where("parent is not null")
+
+
 def link_replies(messages: DataFrame) -> DataFrame:
     """(id, parent) of every message that quotes an earlier one."""
     lines = _lines(messages).withColumn("plain", _normalised("line")).where("plain != ''")
-    lines = lines.select("id", "level", F.xxhash64("plain").alias("passage"), F.length("plain").alias("size"))
-    # A line that many messages wrote is told by its first writer before the quoting message, so no pairs of all its writers arise.
-    events = lines.groupBy("id", "level", "passage", "size").agg(F.count("*").alias("n"))
-    written = events.where("level = 0").groupBy("passage").agg(F.min("id").alias("parent"))
-    quoted = events.where("level > 0").join(written, "passage").where("parent < id")
-    best = quoted.groupBy("id", "level", "parent").agg(F.sum(F.col("n") * F.col("size")).alias("score"))
-    order = F.struct(-F.col("level"), "score", "parent")
+    lines = lines.select("id", "place", "level", F.xxhash64("plain").alias("passage"), F.length("plain").alias("size"))
+    events = lines.groupBy("id", "level", "passage").agg(F.sum("size").alias("size")).withColumn("whole", F.lit(0))
+
+    texts = lines.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("place", "level", "passage"))).alias("lines"))
+
+    def of_level(level: int) -> Column:
+        return F.transform(F.filter("lines", lambda x: x["level"] == level), lambda x: x["passage"])
+
+    own, quoted, deeper = map(of_level, range(3))
+
+    def whole(level: int, upper: Column, lower: Column) -> Column:
+        keys = [F.struct(F.lit(level).alias("level"), F.xxhash64(F.lit(2), upper, F.lit(0), lower).alias("passage"), F.lit(2).alias("whole"))]
+        keys += [F.struct(F.lit(level).alias("level"), F.xxhash64(F.lit(1), upper).alias("passage"), F.lit(1).alias("whole"))]
+        return F.when(F.size(upper) > 0, F.array(*keys))
+
+    both = F.concat(*[F.coalesce(x, F.array()) for x in (whole(0, own, quoted), whole(1, quoted, deeper))])
+    wholes = texts.select("id", F.inline(both)).withColumn("size", F.lit(0).cast("long"))
+    best = _latest_writers(events.unionByName(wholes)).groupBy("id", "level", "whole", "parent").agg(F.sum("size").alias("score"))
+    order = F.struct(-F.col("level"), "whole", "score", "parent")
     return best.groupBy("id").agg(F.max_by("parent", order).alias("parent"))
 
 

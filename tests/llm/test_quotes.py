@@ -39,3 +39,12 @@ def test_long_chain(spark):
     mails = [(k, f"message {k}\n> message {k - 1}") for k in range(60)]
     got = conversations(spark.createDataFrame(mails, "id long, text string")).collect()
     assert all((r.conversation_id, r.depth) == (0, r.id) for r in got) and len(got) == 60
+
+
+def test_repeated_messages_stay_in_their_threads(spark):
+    # Made up for the test: every thread begins with the same greeting and has the same answer.
+    mails = []
+    for k in range(0, 400, 4):
+        mails += [(k, "Hello!"), (k + 1, "Hi, what is it?\n> Hello!"), (k + 2, f"Matter {k}\n> Hi, what is it?\n>> Hello!")]
+    got = conversations(spark.createDataFrame(mails, "id long, text string")).collect()
+    assert len(got) == 300 and all((r.conversation_id, r.depth) == (r.id - r.id % 4, r.id % 4) for r in got)
