@@ -1,9 +1,10 @@
 """Choose documents that read like good text, by importance resampling.
 
-Two generative models count hashed words and word pairs: one the whole corpus, one the
+Two generative models count hashed words: one the whole corpus, one the
 documents labelled good and not toxic.  A document's weight is the log of the ratio of its
 likelihoods under the two.  Documents are drawn without replacement in proportion to the
-ratio: each weight gets Gumbel noise, and the k highest are kept.  Labelled documents that
+ratio: each weight gets Gumbel noise, and the k highest are kept.  As sums over more words spread
+wider, weights are compared after division by the square root of the number of words.  Labelled documents that
 the model has not seen fix k: as many as outweigh nearly all good ones among them.
 
 The corpus model counts every document; the model of good text is fitted on at most
@@ -25,21 +26,22 @@ from tabulon.session import fresh_path, ship_package
 from tabulon.sources.tables import table_path
 
 BITS = 18
-WIDTHS = (1, 2)
+#: Word pairs are so rare each that their noise hides what single words tell.
+WIDTHS = (1,)
 #: Labelled rows to fit and to hold out, together.
 LABELLED = 20_000
 #: Share of held-out good documents that must pass.
 KEEP_GOOD = 0.99
 #: Occurrences that both models assume of every bucket.
-PRIOR = 2.0
+PRIOR = 3.0
 #: Scale of the Gumbel noise; 1 draws in proportion to the ratio, less comes nearer to the plain highest k.
 TEMPERATURE = 0.25
 
 
 def weigh(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
-    """``docs`` with ``log_weight``, the sum of the log ratios of its words and word pairs."""
+    """``docs`` with ``log_weight``, the sum of the log ratios of its words, and ``__spread``, the root of their number."""
     model = docs.sparkSession.sparkContext.broadcast(ratios.astype(np.float32))
-    docs = docs.drop("log_weight")
+    docs = docs.drop("log_weight", "__spread")
     at = docs.columns.index("text")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -53,10 +55,11 @@ def weigh(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
                     sums = np.concatenate([[0.0], np.cumsum(model.value[(found & mask).astype(np.int64)], dtype=np.float64)])
                     total += sums[begin[1:]] - sums[begin[:-1]]
                 rows = batch.slice(first, last - first)
+                spread = np.sqrt(np.maximum(np.diff(bounds), 1))
                 # Rounded, so that a text weighs the same wherever it stands.
-                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(np.round(total, 6))], [*rows.schema.names, "log_weight"])
+                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(np.round(total, 6)), pa.array(spread)], [*rows.schema.names, "log_weight", "__spread"])
 
-    return docs.mapInArrow(score, docs.withColumn("log_weight", F.lit(0.0)).schema)
+    return docs.mapInArrow(score, docs.withColumns({"log_weight": F.lit(0.0), "__spread": F.lit(0.0)}).schema)
 
 
 def kth_largest(rows: DataFrame, column: str, k: int) -> float:
@@ -76,9 +79,9 @@ def kth_largest(rows: DataFrame, column: str, k: int) -> float:
 
 
 def noisy(seed: int) -> Column:
-    """The weight with Gumbel noise that depends on the row alone."""
+    """The weight with Gumbel noise that depends on the row alone, for texts of any length."""
     u = (F.pmod(F.xxhash64(F.lit(seed), "doc_id", "log_weight"), F.lit(1 << 40)) + 0.5) / float(1 << 40)
-    return F.col("log_weight") - F.lit(TEMPERATURE) * F.log(-F.log(u))
+    return (F.col("log_weight") - F.lit(TEMPERATURE) * F.log(-F.log(u))) / F.col("__spread")
 
 
 def choose(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED, seed: int = 11) -> DataFrame:
@@ -101,13 +104,14 @@ def choose(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED, seed: i
     expected = corpus * (seen.sum() / corpus.sum())
     ratios = np.log((seen + PRIOR) / (expected + PRIOR))
 
-    cut = weigh(good.where("held_out").select("text"), ratios).agg(F.percentile("log_weight", F.lit(1 - KEEP_GOOD))).first()[0]
+    plain = F.col("log_weight") / F.col("__spread")
+    cut = weigh(good.where("held_out").select("text"), ratios).agg(F.percentile(plain, F.lit(1 - KEEP_GOOD))).first()[0]
     path = fresh_path(docs.sparkSession, "document-weights")
-    weigh(docs.select("doc_id", "text"), ratios).select(noisy(seed).alias("score"), "log_weight").write.parquet(path)
+    weigh(docs.select("doc_id", "text"), ratios).select(noisy(seed).alias("score"), plain.alias("plain")).write.parquet(path)
     weights = docs.sparkSession.read.parquet(path)
-    k = weights.where(F.col("log_weight") >= F.lit(min(cut or 0.0, 0.0))).count()
+    k = weights.where(F.col("plain") >= F.lit(min(cut or 0.0, 0.0))).count()
     least = kth_largest(weights, "score", k) if k else float("inf")
-    return weigh(docs, ratios).withColumn("score", noisy(seed)).withColumn("kept", F.col("score") >= least)
+    return weigh(docs, ratios).withColumn("score", noisy(seed)).withColumn("kept", F.col("score") >= least).drop("__spread")
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

@@ -28,6 +28,23 @@ def test_held_out_documents_are_told_apart(spark):
     assert choose(docs.limit(0), labels).count() == 0
 
 
+def test_short_abuse_is_dropped_beside_long_texts(spark):
+    rng = np.random.default_rng(3)
+    rows, labels = [], []
+    for k in range(1200):
+        common = [f"w{int(x)}" for x in rng.zipf(1.4, 20 if k % 6 == 0 else int(rng.integers(20, 1500))) % 500]
+        if k % 6 == 0:  # stands for abuse
+            common[::5] = [f"insult{int(x)}" for x in rng.integers(0, 4, 4)]
+        else:
+            common[::9] = [f"topic{k // 6 % 20}-{int(x)}" for x in rng.integers(0, 9, len(common[::9]))]
+        rows.append((k, " ".join(common)))
+        labels.append((k, 1, int(k % 6 == 0)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = choose(docs, spark.createDataFrame(labels[:900], "doc_id long, quality int, toxic int")).where("doc_id >= 900").collect()
+    assert np.mean([r.kept for r in got if r.doc_id % 6 == 0]) < 0.1
+    assert np.mean([r.kept for r in got if r.doc_id % 6]) > 0.9
+
+
 def test_kth_largest(spark):
     values = [*np.random.default_rng(1).normal(size=5000).tolist(), *[0.25] * 4000, 1e9, -1e9]
     rows = spark.createDataFrame([(v,) for v in values], "v double")
