@@ -61,8 +61,11 @@ def pieces(column: pa.Array, limit: int = PIECE_BYTES) -> Iterator[tuple[int, in
         first = last
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(hash of each word, position of each text's first word; one more at the end)."""
+def word_hashes(data: np.ndarray, offsets: np.ndarray, fold: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """(hash of each word, position of each text's first word; one more at the end).
+
+    Without ``fold``, A-Z stay as they are.
+    """
     blank = (data == 32) | ((data >= 9) & (data <= 13))
     before = np.empty(len(data) + 1, bool)
     before[1:] = blank
@@ -71,7 +74,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     after[offsets] = True
     starts = np.flatnonzero(~blank & before[:-1])
     ends = np.flatnonzero(~blank & after[1:]) + 1
-    lower = data + ((data >= 65) & (data <= 90)) * np.uint8(32)
+    lower = data + ((data >= 65) & (data <= 90)) * np.uint8(32) if fold else data
     sums = np.zeros(len(data) + 1, U64)
     np.cumsum((lower.astype(U64) + U64(1)) * _power(_BASE, len(data)), out=sums[1:])
     hashes = (sums[ends] - sums[starts]) * _power(_UNBASE, len(data) + 1)[starts]
