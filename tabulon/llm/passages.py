@@ -12,6 +12,9 @@ of smaller id.
 3. Documents are joined with the paths that start in them.  A span of a document goes if
    its windows have the same checksum as those at the path's source coordinates.
 
+Copies of a run of windows are grouped before its windows become edges.  Texts are compressed
+while they travel between tasks.
+
 Null texts have no words.  Documents without an id keep everything and are no source.  Rows of
 one id are judged alone, never against each other.  Repeated rows give repeated results.
 """
@@ -22,6 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -124,8 +128,9 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(row, doc_id, place, hashes, checks) of runs of windows whose anchors are wanted."""
     for batch in batches:
-        anchors = np.unique(pa.concat_arrays([batch.column(3).flatten()]).to_numpy())
-        for rows, before, words, bounds in worded(batch.column(2)):
+        anchors = np.unique(batch.column(3).flatten().to_numpy())
+        texts = pa.array(_unpacked(batch.column(2)), pa.large_binary()).cast(pa.large_string())
+        for rows, before, words, bounds in worded(texts):
             text, place, anchor = windows(words, bounds)
             hit = np.flatnonzero(np.isin(anchor.view(np.int64), anchors))
             if not len(hit):
@@ -191,6 +196,26 @@ def _stored(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.read.parquet(path)
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """``docs`` with each text as a Zstandard frame."""
+    at, names = docs.columns.index("text"), docs.columns
+    fields = [F.lit(None).cast("binary").alias(x) if x == "text" else F.col(x) for x in names]
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tool = zstandard.ZstdCompressor(level=3)
+        for batch in batches:
+            texts = batch.column(at).cast(pa.large_binary())
+            packed = pa.array((tool.compress(x.as_buffer()) if x.is_valid else None for x in texts), pa.binary())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:at], packed, *batch.columns[at + 1 :]], names)
+
+    return docs.mapInArrow(pack, docs.select(fields).schema)
+
+
+def _unpacked(texts: pa.Array) -> Iterator[bytes]:
+    tool = zstandard.ZstdDecompressor()
+    return (tool.decompress(x.as_buffer()) if x.is_valid else b"" for x in texts)
+
+
 def paths(runs: DataFrame) -> DataFrame:
     """(hash, source, length, check) of every path that several documents have.
 
@@ -198,10 +223,10 @@ def paths(runs: DataFrame) -> DataFrame:
     """
     before = F.concat(F.array(F.lit(0).cast("long")), "hashes")
     one = F.posexplode(F.arrays_zip(F.col("hashes").alias("hash"), before.alias("before"), F.col("checks").alias("check"))).alias("k", "edge")
-    every = runs.select("doc_id", "row", "place", one).where("edge.hash is not null")
-    first = F.min(F.struct("doc_id", "row", (F.col("place") + F.col("k")).alias("place"), "edge.check"))
+    every = runs.select("first", "last", "n", one).where("edge.hash is not null")
+    first = F.min(F.struct("first.doc_id", "first.row", (F.col("first.place") + F.col("k")).alias("place"), "edge.check"))
     found = every.groupBy("edge.hash").agg(
-        first.alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n"), F.min("edge.before").alias("before"), F.max("edge.before").alias("other")
+        first.alias("first"), F.max("last").alias("last"), F.sum("n").alias("n"), F.min("edge.before").alias("before"), F.max("edge.before").alias("other")
     )
     found = _stored(found.where("first.doc_id < last"), "shared-windows")
     ahead = found.select(F.col("hash").alias("before"), F.col("n").alias("n_before"))
@@ -227,20 +252,27 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     anchors = anchors.repartitionByRange("anchor", "row").sortWithinPartitions("anchor", "row").mapInArrow(_shared, "anchor long, row long")
     anchors = anchors.groupBy("row").agg(F.collect_list("anchor").alias("anchors"))
     kind = docs.schema["doc_id"].dataType.simpleString()
-    runs = texts.join(anchors, "row").select("row", "doc_id", "text", "anchors")
+    runs = _packed(texts).join(anchors, "row").select("row", "doc_id", "text", "anchors")
     runs = _stored(runs.mapInArrow(_runs, f"row long, doc_id {kind}, place long, hashes array<long>, checks array<long>"), "window-runs")
 
-    heads = _stored(paths(runs), "shared-paths").select("hash", "source", "length", "check")
-    starts = runs.select("row", "doc_id", "place", F.posexplode("hashes").alias("k", "hash")).join(heads, "hash").where("source < doc_id")
-    spans = starts.select("row", F.struct((F.col("place") + F.col("k")).alias("place"), "length", "check").alias("span")).distinct()
+    same = [F.xxhash64("hashes").alias("same"), F.xxhash64(F.lit(1), "hashes").alias("alike")]
+    runs, key = runs.select("*", *same), ["same", "alike"]
+    groups = runs.groupBy(key).agg(
+        F.min(F.struct("doc_id", "row", "place")).alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n"), F.first("hashes").alias("hashes"), F.first("checks").alias("checks")
+    )
+    groups = _stored(groups, "different-runs")
+    heads = _stored(paths(groups), "shared-paths").select("hash", "source", "length", "check")
+    starts = groups.select(*key, F.posexplode("hashes").alias("k", "hash")).join(heads, "hash")
+    starts = _stored(starts.select(*key, "k", "source", "length", "check"), "paths-in-runs")
+    spans = runs.select("row", "doc_id", "place", *key).join(starts, key).where("source < doc_id")
+    spans = spans.select("row", F.struct((F.col("place") + F.col("k")).alias("place"), "length", "check").alias("span")).distinct()
     spans = spans.groupBy(F.col("row").alias("__row")).agg(F.collect_list("span").alias("__spans"))
-    found = docs.withColumn("__row", F.xxhash64("doc_id", "text")).join(spans, "__row", "left").drop("__row")
+    found = _packed(docs.withColumn("__row", F.xxhash64("doc_id", "text"))).join(spans, "__row", "left").drop("__row")
     at, names = docs.columns.index("text"), [*docs.columns, "n_words", "n_removed"]
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(at).cast(pa.large_binary())
-            rows = [without(text.as_buffer().to_pybytes() if text.is_valid else b"", spans.as_py() or []) for text, spans in zip(texts, batch.column(len(names) - 2))]
+            rows = [without(text, spans.as_py() or []) for text, spans in zip(_unpacked(batch.column(at)), batch.column(len(names) - 2))]
             kept, n, gone = zip(*rows) if rows else ((), (), ())
             columns = batch.columns[:-1]
             columns[at] = pa.array(kept, pa.large_binary()).cast(pa.large_string()).cast(pa.string())
