@@ -96,7 +96,7 @@ def choose(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED, seed: i
     sample = labels.where("doc_id is not null and quality is not null and toxic is not null")
     sample = sample.groupBy("doc_id").agg(F.min((F.col("quality") == 1) & (F.col("toxic") == 0)).alias("good"))
     sample = sample.orderBy(drawn, "doc_id").limit(labelled).withColumn("held_out", F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0)
-    good = docs.select("doc_id", "text").join(sample.where("good"), "doc_id")
+    good = docs.select("doc_id", "text").join(F.broadcast(sample.where("good")), "doc_id")  # at most ``labelled`` rows
     seen = ngram_counts(good.where("not held_out"), BITS, WIDTHS)
     corpus = ngram_counts(docs, BITS, WIDTHS)
     if not seen.any():
