@@ -82,13 +82,14 @@ def scans_of(images: DataFrame) -> DataFrame:
 
 
 def ordered_split_of(df: DataFrame, order_col: str, test_fraction: float = 0.5) -> DataFrame:
-    """Leading rows by ``order_col`` train, the trailing ceil(f*n) rows test."""
+    """Leading rows by ``order_col`` (unique) train, the trailing ceil(f*n) rows test.
+
+    Only the order column is sorted, to find the last training row; wide rows stay where they are.
+    """
     n = df.select(F.count(F.lit(1))).scalar()
-    n_test = F.ceil(F.lit(test_fraction) * n)
-    ranked = ordinal(df, [], [F.asc(order_col)], name="__pos")
-    return ranked.withColumn(
-        "split", F.when(F.col("__pos") > n - n_test, F.lit("test")).otherwise(F.lit("train"))
-    ).drop("__pos")
+    ranked = ordinal(df.select(order_col), [], [F.asc(order_col)], name="__pos")
+    last = ranked.where(F.col("__pos") <= n - F.ceil(F.lit(test_fraction) * n)).select(F.max(order_col)).scalar()
+    return df.withColumn("split", F.when(F.col(order_col) <= last, F.lit("train")).otherwise(F.lit("test")))
 
 
 def _images(spark: SparkSession, root: str) -> DataFrame:
