@@ -1,6 +1,6 @@
 import numpy as np
 
-from tabulon.operators.neighbors import knn_join
+from tabulon.operators.neighbors import hilbert, knn_join, search_tree, visits
 
 
 def _brute(q, r, k, exclude_self):
@@ -54,3 +54,32 @@ def test_approximate_pairs_are_real_with_true_distances(spark):
     exact = _brute(rows, rows, 5, True)
     found = sum(len(set(got.get(q, [])) & set(v)) for q, v in exact.items())
     assert found >= 0.9 * sum(len(v) for v in exact.values())
+
+
+def test_a_far_outlier_changes_neither_answers_nor_work(spark):
+    # Made-up points: two clusters of very different density, then the same with one point far away.
+    rng = np.random.default_rng(9)
+    rows = [(i, list(map(float, p))) for i, p in enumerate(np.vstack([rng.normal(size=(250, 2)), 50 + rng.normal(size=(250, 2)) / 100]))]
+    average = []
+    for points in (rows, [*rows, (5000, [1e9, -1e9])]):
+        got, _ = _run(spark, points, points, 5, True)
+        assert got == _brute(points, points, 5, True)
+        table = spark.createDataFrame([(p, [i]) for i, p in points], "vec array<double>, rids array<long>")
+        tree = search_tree(table, leaf=8)
+        assert max(len(r["points"]) for r in tree.leaves.collect()) < 16
+        average.append(visits(table, tree, 6).count() / len(points))
+    assert average[0] < 8 and average[1] < average[0] + 1
+
+
+def test_neighbouring_places_on_the_curve_are_neighbouring_cells():
+    for d, bits in [(2, 4), (3, 3), (4, 2)]:
+        cells = np.stack(np.meshgrid(*[range(1 << bits)] * d, indexing="ij"), axis=-1).reshape(-1, d)
+        key = hilbert(cells, bits)
+        assert sorted(key) == list(range(len(cells)))
+        assert (np.abs(np.diff(cells[np.argsort(key)], axis=0)).sum(axis=1) == 1).all()
+
+
+def test_equal_positions_and_many_neighbours(spark):
+    rows = [(i, [float(i % 3)]) for i in range(90)]
+    got, _ = _run(spark, rows, rows, 40, True)
+    assert got == _brute(rows, rows, 40, True)
