@@ -1,7 +1,7 @@
 """Operators on long tables of sampled series (series key, gap-free sample index i).
 
-No operator here puts a whole series in one task: series are cut into blocks or
-segments of bounded length, and only per-block summaries are combined per series.
+No operator here deals samples out by series alone: a series is cut into blocks or segments of
+bounded length, so even one that holds most of the table is spread over all tasks.
 
 ``smooth_exponential`` computes the 'same'-length convolution of each series with
 the kernel r[j] = exp(-j*dt/tau), j = 0..m-1 (m defaults to the series length):
@@ -11,8 +11,9 @@ the kernel r[j] = exp(-j*dt/tau), j = 0..m-1 (m defaults to the series length):
 With a = exp(-dt/tau) the kernel is a^j, so the inner sum is a first-order
 recursive filter Y[t] = a*Y[t-1] + x[t], truncated to m terms:
 s[t] = Y[t] - a^m * Y[t-m].  Y is a parallel prefix scan: inside each block of B
-samples a windowed sum (bounded window, in the JVM), then one carry per block from
-a short sequential pass over the block totals of each series.
+samples a windowed sum (bounded window, in the JVM), then the end of the previous block is
+carried into each block.  Where a block is too short for older samples to have faded, those ends
+are scanned the same way, as a series of blocks.
 
 ``cross_spectral_density`` is Welch's average of conj(X)Y over whole Hann-windowed
 segments, with the FFT done in NumPy on Arrow batches of segments.
@@ -20,7 +21,6 @@ segments, with the FFT done in NumPy on Arrow batches of segments.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -31,6 +31,12 @@ from pyspark.sql import functions as F
 from tabulon.session import ship_package
 
 
+#: Decay, in powers of e, after which a sample is lost in the rounding of newer ones.
+FADED = 40.0
+#: Samples that get their series' length in one task.
+SPREAD = 1 << 14
+
+
 def _block_size(decay: float, cap: int = 4096) -> int:
     """Largest block for which a^-(B-1) stays well inside double range."""
     if decay <= 0:
@@ -38,43 +44,32 @@ def _block_size(decay: float, cap: int = 4096) -> int:
     return max(1, min(cap, int(600.0 / decay)))
 
 
-def _exp_scan(df: DataFrame, key: str, order: str, values: Sequence[str], decay: float) -> DataFrame:
+def _exp_scan(df: DataFrame, key: str, order: str, values: Sequence[str], decay: float, last: int) -> DataFrame:
     """(key, order, __y_<v>...) with Y[t] = sum over u <= t of a^(t-u) * v[u], a = exp(-decay).
 
-    All value columns share one sort (one window), one block summary and one carry pass.
+    ``last`` is the highest index of any series.  All value columns share one sort and one carry.
     """
     block = _block_size(decay)
-    b = F.floor(F.col(order) / block).cast("bigint")
     local_w = Window.partitionBy(key, "__b").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    pos = (F.col(order) - F.col("__start")).cast("double")
-    local = df.select(key, order, *values).withColumn("__b", b).withColumn("__start", b * block)
+    pos = (F.col(order) - F.col("__b") * block).cast("double")
+    local = df.select(key, order, *values).withColumn("__b", F.floor(F.col(order) / block).cast("bigint"))
     local = local.select(
-        key, order, "__b", "__start",
+        key, order, "__b",
         *[(F.sum(F.col(v) * F.exp(F.lit(decay) * pos)).over(local_w) * F.exp(-F.lit(decay) * pos)).alias(f"__l_{v}") for v in values],
     )
-    totals = local.groupBy(key, "__b").agg(
-        F.count(F.lit(1)).alias("__len"), *[F.max_by(f"__l_{v}", order).alias(f"__t_{v}") for v in values]
-    )
-    names = list(values)
-
-    def carries(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("__b")
-        out = {key: pdf[key].to_numpy(), "__b": pdf["__b"].to_numpy()}
-        lengths = pdf["__len"].to_numpy()
-        for v in names:
-            carry, acc = 0.0, []
-            for total, length in zip(pdf[f"__t_{v}"].to_numpy(), lengths):
-                acc.append(carry)
-                carry = carry * math.exp(-decay * length) + total
-            out[f"__c_{v}"] = acc
-        return pd.DataFrame(out)
-
-    schema = f"`{key}` long, __b long, " + ", ".join(f"__c_{v} double" for v in names)
-    ship_package(df.sparkSession)
-    carry = totals.groupBy(key).applyInPandas(carries, schema)
-    grow = F.exp(-F.lit(decay) * (F.col(order) - F.col("__start") + 1).cast("double"))
-    return local.join(carry, [key, "__b"], "inner").select(
-        key, order, *[(F.col(f"__l_{v}") + F.col(f"__c_{v}") * grow).alias(f"__y_{v}") for v in names]
+    scanned = [F.col(f"__l_{v}").alias(f"__y_{v}") for v in values]
+    if last < block:
+        return local.select(key, order, *scanned)
+    ends = local.groupBy(key, "__b").agg(*[F.max_by(f"__l_{v}", order).alias(v) for v in values])
+    if decay * block >= FADED:
+        ends = ends.select(key, "__b", *[F.col(v).alias(f"__y_{v}") for v in values])
+    else:
+        ends = _exp_scan(ends.withColumnRenamed("__b", "__at"), key, "__at", values, decay * block, last // block)
+        ends = ends.withColumnRenamed("__at", "__b")
+    carry = ends.select(key, (F.col("__b") + 1).alias("__b"), *[F.col(f"__y_{v}").alias(f"__c_{v}") for v in values])
+    grow = F.exp(-F.lit(decay) * (pos + 1))
+    return local.join(carry, [key, "__b"], "left").select(
+        key, order, *[(F.col(f"__l_{v}") + F.coalesce(F.col(f"__c_{v}"), F.lit(0.0)) * grow).alias(f"__y_{v}") for v in values]
     )
 
 
@@ -96,16 +91,18 @@ def smooth_exponential(
     """
     decay = 0.0 if tau is None else dt / tau
     names = list(values)
-    y = _exp_scan(df, key, order, names, decay).checkpoint(eager=True)
+    end = df.agg(F.max(order)).first()[0] or 0
+    y = _exp_scan(df, key, order, names, decay, end).checkpoint(eager=True)
     last = y.groupBy(key).agg(
         F.count(F.lit(1)).alias("__n"),
         F.max(order).alias("__tmax"),
         *[F.max_by(f"__y_{v}", order).alias(f"__last_{v}") for v in names],
     )
+    last = last.withColumn("__part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor(F.col("__tmax") / SPREAD))))
     m = F.col("__n") if length is None else F.lit(length).cast("bigint")
     out = (
-        y.select(key, order)
-        .join(last, key, "inner")
+        y.select(key, order, F.floor(F.col(order) / SPREAD).alias("__part"))
+        .join(last, [key, "__part"], "inner")
         .withColumn("__m", m)
         .withColumn("__t", F.col(order) + F.floor((F.col("__m") - 1) / 2).cast("bigint"))
         .withColumn("__tb", F.col("__t") - F.col("__m"))
@@ -139,12 +136,10 @@ def cross_spectral_density(
     window, no detrending; P[k] = mean over segments of conj(X[k]) Y[k] / (fs * sum w^2),
     doubled except at k = 0 and nfft/2.  Series shorter than ``nfft`` give no rows.
     """
-    sizes = df.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
-    seg = F.floor(F.col(order) / nfft).cast("bigint")
-    rows = df.join(sizes, key, "inner").withColumn("__seg", seg).where(F.col("__seg") < F.floor(F.col("__n") / nfft))
+    rows = df.withColumn("__seg", F.floor(F.col(order) / nfft).cast("bigint"))
     segments = rows.groupBy(key, "__seg").agg(
         F.array_sort(F.collect_list(F.struct(F.col(order).alias("i"), F.col(x).alias("x"), F.col(y).alias("y")))).alias("__s")
-    ).select(key, "__seg", F.col("__s.x").alias("__x"), F.col("__s.y").alias("__y"))
+    ).where(F.size("__s") == nfft).select(key, "__seg", F.col("__s.x").alias("__x"), F.col("__s.y").alias("__y"))
     w = hann(nfft)
     scale = fs * float(np.sum(w * w))
     half = nfft // 2 + 1

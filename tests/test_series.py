@@ -1,6 +1,9 @@
+import re
+
 import numpy as np
 import pytest
 
+from tabulon.operators import series as module
 from tabulon.operators.series import cross_spectral_density, hann, smooth_exponential
 
 
@@ -37,6 +40,37 @@ def test_short_kernel_length(spark):
     assert np.allclose(got.sort_values("i")["x_smooth"].to_numpy(), ref)
 
 
+@pytest.mark.parametrize("tau, length", [(None, None), (None, 700), (3.0, None), (0.02, 1)])
+def test_slow_kernels_scan_the_ends_of_blocks_too(spark, monkeypatch, tau, length):
+    monkeypatch.setattr(module, "_block_size", lambda decay: 12)
+    monkeypatch.setattr(module, "SPREAD", 100)
+    xs = np.random.default_rng(8).normal(size=2000)
+    got = smooth_exponential(_frame(spark, {5: (xs, xs), 6: (xs[:30], xs[:30])}), "series_id", "i", ["x"], tau=tau, length=length).toPandas()
+    for key, v in ((5, xs), (6, xs[:30])):
+        m = length or len(v)
+        r = np.exp(-np.arange(m) * 0.01 / tau) if tau else np.ones(m)
+        full, start = np.convolve(v, r) * 0.01, (m - 1) // 2
+        ref = np.append(full, np.zeros(m))[start : start + len(v)]
+        assert np.allclose(got[got.series_id == key].sort_values("i")["x_smooth"].to_numpy(), ref, atol=1e-9)
+
+
+def test_no_samples_are_dealt_out_by_series_alone(spark):
+    frame = _frame(spark, {1: (np.ones(9000), np.ones(9000))})
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        scan = module._exp_scan(frame, "series_id", "i", ["x"], 0.0, 8999)
+        jobs = [scan, smooth_exponential(frame, "series_id", "i", ["x"]), cross_spectral_density(frame, "series_id", "i", "x", "y")]
+        plans = [job._jdf.queryExecution().executedPlan().toString().splitlines() for job in jobs]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    for plan in plans:
+        assert any("hashpartitioning(series_id#" in line for line in plan)
+        for line, below in zip(plan, plan[1:]):
+            if re.search(r"hashpartitioning\(series_id#\d+L?, \d+\)", line):
+                assert "Aggregate" in below, line  # one row for each series and task
+
+
 def _welch(x, y, nfft=256, fs=100.0):
     w = hann(nfft)
     segs = len(x) // nfft
