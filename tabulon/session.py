@@ -65,6 +65,15 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     return path
 
 
+def free_shuffles_early(spark: SparkSession) -> None:
+    """From now on, Spark deletes the shuffle files of a query when the query ends.
+
+    Otherwise they stay until the driver collects garbage, and jobs of many steps fill the disks
+    with data that nothing reads again.
+    """
+    spark.conf.set("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint()`` write under the shared folder."""
     if not spark.sparkContext.getCheckpointDir():
