@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tabulon.llm.words import PIECE_BYTES, U64, mix, pieces, shingle_hashes, word_hashes
-from tabulon.session import fresh_path, ship_package
+from tabulon.session import free_shuffles_early, fresh_path, ship_package
 from tabulon.sources.tables import table_path
 
 WINDOW = 13
@@ -246,6 +246,7 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     are replaced.  The words left are joined by one space.
     """
     ship_package(docs.sparkSession)
+    free_shuffles_early(docs.sparkSession)
     docs = docs.drop("n_words", "n_removed").withColumn("text", F.col("text").cast("string"))
     texts = docs.select(F.xxhash64("doc_id", "text").alias("row"), "doc_id", "text").where("doc_id is not null and text is not null")
     anchors = texts.select("row", "text").mapInArrow(_anchors, "anchor long, row long")
