@@ -30,7 +30,7 @@ from pyspark.sql.window import Window
 
 from tabulon.llm.components import components
 from tabulon.llm.words import U64, ngram_counts, pieces, shingle_hashes, word_hashes
-from tabulon.session import fresh_path, ship_package
+from tabulon.session import free_shuffles_early, fresh_path, ship_package
 from tabulon.sources.tables import table_path
 
 WIDTH = 5
@@ -139,6 +139,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     ship_package(spark)
+    free_shuffles_early(spark)
     docs = docs.select("doc_id", F.col("text").cast("string").alias("text"), F.xxhash64("doc_id", "text").alias("row"))
     counts = ngram_counts(docs, BITS, (WIDTH,))
     classes = spark.sparkContext.broadcast(np.ceil(np.log2(np.maximum(counts, 1))).astype(np.uint8))
