@@ -12,8 +12,7 @@ of smaller id.
 3. Documents are joined with the paths that start in them.  A span of a document goes if
    its windows have the same checksum as those at the path's source coordinates.
 
-Copies of a run of windows are grouped before its windows become edges.  Texts are compressed
-while they travel between tasks.
+Texts are compressed while they travel between tasks.
 
 Null texts have no words.  Documents without an id keep everything and are no source.  Rows of
 one id are judged alone, never against each other.  Repeated rows give repeated results.
@@ -140,7 +139,7 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             head = hit[starts]
             of = pa.array(rows[text[head]])
             offsets = pa.array(np.append(starts, len(hit)).astype(np.int32))
-            lists = (pa.ListArray.from_arrays(offsets, pa.array(x[hit])) for x in (hashes.view(np.int64), checks))
+            lists = (pa.ListArray.from_arrays(offsets, pa.array(x[hit])) for x in (hashes.view(np.int64), checks.astype(np.int32)))
             places = pa.array(before[text[head]] + place[head])
             yield pa.RecordBatch.from_arrays([batch.column(0).take(of), batch.column(1).take(of), places, *lists], ["row", "doc_id", "place", "hashes", "checks"])
 
@@ -223,10 +222,10 @@ def paths(runs: DataFrame) -> DataFrame:
     """
     before = F.concat(F.array(F.lit(0).cast("long")), "hashes")
     one = F.posexplode(F.arrays_zip(F.col("hashes").alias("hash"), before.alias("before"), F.col("checks").alias("check"))).alias("k", "edge")
-    every = runs.select("first", "last", "n", one).where("edge.hash is not null")
-    first = F.min(F.struct("first.doc_id", "first.row", (F.col("first.place") + F.col("k")).alias("place"), "edge.check"))
+    every = runs.select("doc_id", "row", "place", one).where("edge.hash is not null")
+    first = F.min(F.struct("doc_id", "row", (F.col("place") + F.col("k")).alias("place"), "edge.check"))
     found = every.groupBy("edge.hash").agg(
-        first.alias("first"), F.max("last").alias("last"), F.sum("n").alias("n"), F.min("edge.before").alias("before"), F.max("edge.before").alias("other")
+        first.alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n"), F.min("edge.before").alias("before"), F.max("edge.before").alias("other")
     )
     found = _stored(found.where("first.doc_id < last"), "shared-windows")
     ahead = found.select(F.col("hash").alias("before"), F.col("n").alias("n_before"))
@@ -254,19 +253,11 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     anchors = anchors.groupBy("row").agg(F.collect_list("anchor").alias("anchors"))
     kind = docs.schema["doc_id"].dataType.simpleString()
     runs = _packed(texts).join(anchors, "row").select("row", "doc_id", "text", "anchors")
-    runs = _stored(runs.mapInArrow(_runs, f"row long, doc_id {kind}, place long, hashes array<long>, checks array<long>"), "window-runs")
+    runs = _stored(runs.mapInArrow(_runs, f"row long, doc_id {kind}, place long, hashes array<long>, checks array<int>"), "window-runs")
 
-    same = [F.xxhash64("hashes").alias("same"), F.xxhash64(F.lit(1), "hashes").alias("alike")]
-    runs, key = runs.select("*", *same), ["same", "alike"]
-    groups = runs.groupBy(key).agg(
-        F.min(F.struct("doc_id", "row", "place")).alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n"), F.first("hashes").alias("hashes"), F.first("checks").alias("checks")
-    )
-    groups = _stored(groups, "different-runs")
-    heads = _stored(paths(groups), "shared-paths").select("hash", "source", "length", "check")
-    starts = groups.select(*key, F.posexplode("hashes").alias("k", "hash")).join(heads, "hash")
-    starts = _stored(starts.select(*key, "k", "source", "length", "check"), "paths-in-runs")
-    spans = runs.select("row", "doc_id", "place", *key).join(starts, key).where("source < doc_id")
-    spans = spans.select("row", F.struct((F.col("place") + F.col("k")).alias("place"), "length", "check").alias("span")).distinct()
+    heads = _stored(paths(runs), "shared-paths").select("hash", "source", "length", "check")
+    starts = runs.select("row", "doc_id", "place", F.posexplode("hashes").alias("k", "hash")).join(heads, "hash").where("source < doc_id")
+    spans = starts.select("row", F.struct((F.col("place") + F.col("k")).alias("place"), "length", "check").alias("span")).distinct()
     spans = spans.groupBy(F.col("row").alias("__row")).agg(F.collect_list("span").alias("__spans"))
     found = _packed(docs.withColumn("__row", F.xxhash64("doc_id", "text"))).join(spans, "__row", "left").drop("__row")
     at, names = docs.columns.index("text"), [*docs.columns, "n_words", "n_removed"]
