@@ -87,12 +87,10 @@ def windows(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return text, place, mix(anchor)
 
 
-def edges(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(hash, checksum) of every window."""
+def edges(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The hash of every window."""
     found, begin = shingle_hashes(words, bounds, WINDOW)
-    full = np.repeat(np.diff(bounds) >= WINDOW, np.diff(begin))
-    check = shingle_hashes(mix(words + U64(1)), bounds, WINDOW)[0] >> U64(33)
-    return found[full], check[full].astype(np.int64)
+    return found[np.repeat(np.diff(bounds) >= WINDOW, np.diff(begin))]
 
 
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,7 +123,7 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(row, doc_id, place, hashes, checks) of runs of windows whose anchors are wanted."""
+    """(row, doc_id, place, hashes) of runs of windows whose anchors are wanted."""
     for batch in batches:
         anchors = np.unique(batch.column(3).flatten().to_numpy())
         texts = pa.array(_unpacked(batch.column(2)), pa.large_binary()).cast(pa.large_string())
@@ -134,21 +132,21 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             hit = np.flatnonzero(np.isin(anchor.view(np.int64), anchors))
             if not len(hit):
                 continue
-            hashes, checks = edges(words, bounds)
+            hashes = edges(words, bounds)
             starts = np.flatnonzero(np.append(True, (np.diff(hit) > 1) | (np.diff(text[hit]) != 0)))
             head = hit[starts]
             of = pa.array(rows[text[head]])
             offsets = pa.array(np.append(starts, len(hit)).astype(np.int32))
-            lists = (pa.ListArray.from_arrays(offsets, pa.array(x[hit])) for x in (hashes.view(np.int64), checks.astype(np.int32)))
+            lists = pa.ListArray.from_arrays(offsets, pa.array(hashes[hit].view(np.int64)))
             places = pa.array(before[text[head]] + place[head])
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(of), batch.column(1).take(of), places, *lists], ["row", "doc_id", "place", "hashes", "checks"])
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(of), batch.column(1).take(of), places, lists], ["row", "doc_id", "place", "hashes"])
 
 
 def _checksums(text: bytes) -> np.ndarray:
-    """Sums of the checksums of the first 0, 1, ... windows of a text."""
+    """Sums over the first 0, 1, ... windows of a text, each counted with the upper half of its hash."""
     sums = [np.zeros(1, np.int64)]
     for _, _, words, bounds in worded(pa.array([text], pa.binary()).cast(pa.string())):
-        sums.append(sums[-1][-1] + np.cumsum(edges(words, bounds)[1]))
+        sums.append(sums[-1][-1] + np.cumsum((edges(words, bounds) >> U64(32)).astype(np.int64)))
     return np.concatenate(sums)
 
 
@@ -221,9 +219,10 @@ def paths(runs: DataFrame) -> DataFrame:
     ``hash`` is that of its first window, ``source`` the smallest id of a document with it.
     """
     before = F.concat(F.array(F.lit(0).cast("long")), "hashes")
-    one = F.posexplode(F.arrays_zip(F.col("hashes").alias("hash"), before.alias("before"), F.col("checks").alias("check"))).alias("k", "edge")
+    one = F.posexplode(F.arrays_zip(F.col("hashes").alias("hash"), before.alias("before"))).alias("k", "edge")
     every = runs.select("doc_id", "row", "place", one).where("edge.hash is not null")
-    first = F.min(F.struct("doc_id", "row", (F.col("place") + F.col("k")).alias("place"), "edge.check"))
+    # Half of the row's hash tells rows of one id apart.
+    first = F.min(F.struct("doc_id", F.shiftright("row", 32).cast("int").alias("row"), (F.col("place") + F.col("k")).cast("int").alias("place")))
     found = every.groupBy("edge.hash").agg(
         first.alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n"), F.min("edge.before").alias("before"), F.max("edge.before").alias("other")
     )
@@ -234,7 +233,7 @@ def paths(runs: DataFrame) -> DataFrame:
     order = Window.partitionBy("first.doc_id", "first.row").orderBy("first.place")
     numbered = joined.select("hash", "first", (~inner).alias("head")).withColumn("path", F.count(F.when(F.col("head"), 1)).over(order))
     return numbered.groupBy(F.col("first.doc_id").alias("source"), F.col("first.row"), "path").agg(
-        F.max(F.when(F.col("head"), F.col("hash"))).alias("hash"), F.count("*").alias("length"), F.sum("first.check").alias("check")
+        F.max(F.when(F.col("head"), F.col("hash"))).alias("hash"), F.count("*").alias("length"), F.sum(F.shiftrightunsigned("hash", 32)).alias("check")
     )
 
 
@@ -253,7 +252,7 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     anchors = anchors.groupBy("row").agg(F.collect_list("anchor").alias("anchors"))
     kind = docs.schema["doc_id"].dataType.simpleString()
     runs = _packed(texts).join(anchors, "row").select("row", "doc_id", "text", "anchors")
-    runs = _stored(runs.mapInArrow(_runs, f"row long, doc_id {kind}, place long, hashes array<long>, checks array<int>"), "window-runs")
+    runs = _stored(runs.mapInArrow(_runs, f"row long, doc_id {kind}, place long, hashes array<long>"), "window-runs")
 
     heads = _stored(paths(runs), "shared-paths").select("hash", "source", "length", "check")
     starts = runs.select("row", "doc_id", "place", F.posexplode("hashes").alias("k", "hash")).join(heads, "hash").where("source < doc_id")
