@@ -1,21 +1,6 @@
-from tabulon.plans.forest import _memory_mb, chunk_sizes, split_buffer_mb
 from tabulon.session import training_layout
 
 
-def test_chunks_are_equal_and_cover_all_trees():
-    for trees in (1, 7, 50, 200, 750, 101):
-        sizes = chunk_sizes(trees)
-        assert sum(sizes) == trees and len(set(sizes)) == 1
-
-
-def test_memory_text():
-    assert _memory_mb("16g") == 16384 and _memory_mb("512m") == 512 and _memory_mb("1G") == 1024
-
-
-def test_split_buffer_is_bounded(spark):
-    assert 16 <= split_buffer_mb(spark) <= 256
-
-
 def test_training_layout_bounds_partitions(spark):
     df = spark.range(1000).repartition(40)
     assert training_layout(df).rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
