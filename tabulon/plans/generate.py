@@ -54,9 +54,9 @@ def write_generated_people(spark: SparkSession, vocabulary_root: str, n: int, se
     return read_csv(spark, output_path, schema=SCHEMAS["people"], header=True)
 
 
-def people_generate(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
-    """As many generated people as the stored people table has rows."""
-    n = read_table(spark, root, "people").count()
+def people_generate(spark: SparkSession, root: str, n: int | None = None, seed: int = 42) -> DataFrame:
+    """``n`` generated people; by default as many as the stored people table has rows."""
+    n = read_table(spark, root, "people").count() if n is None else n
     return write_generated_people(spark, root, n, seed, fresh_path(spark, "people-generated"))
 
 

@@ -26,7 +26,7 @@ from tabulon.functions.columns import AGE_CATCH_ALL, age_band, missing_to_null,
 from tabulon.operators import stats
 from tabulon.session import fresh_path, ship_package
 from tabulon.sources.csv import read_csv, write_csv
-from tabulon.sources.report import write_report
+from tabulon.sources.report import read_report_table, write_report
 from tabulon.sources.tables import SCHEMAS, read_table
 
 PEOPLE_COLUMNS = ["person_id", "first_name", "last_name", "city", "age", "amount", "color", "color_rgb"]
@@ -329,8 +329,8 @@ def profile_tables(people: DataFrame, expected: DataFrame) -> list[tuple[str, Da
 def write_profile_report(spark: SparkSession, input_root: str, output_path: str) -> DataFrame:
     """Profile ``people`` under ``input_root`` into ``output_path``; returns the manifest.
 
-    Each table is its own folder of Parquet files; the manifest is written last.
-    An earlier report at the same path is overwritten table by table.
+    Each table is its own folder of Parquet files; the manifest is written last and replaces
+    an earlier report at the same path as a whole.
     """
     people = _people(spark, input_root)
     expected = read_table(spark, input_root, "expected_shares")
@@ -341,6 +341,13 @@ def people_profile_report(spark: SparkSession, root: str) -> DataFrame:
     return write_profile_report(spark, root, fresh_path(spark, "people-report"))
 
 
+def people_report_table(spark: SparkSession, root: str, name: str = "data") -> DataFrame:
+    """One of ``REPORT_TABLES``, read back from a newly written profile report."""
+    path = fresh_path(spark, "people-report")
+    write_profile_report(spark, root, path)
+    return read_report_table(spark, path, name)
+
+
 def export_people_csv(spark: SparkSession, input_root: str, output_path: str) -> DataFrame:
     """Write people as a UTF-8 CSV folder with a header, then read it back with its schema."""
     write_csv(_people(spark, input_root), output_path, PEOPLE_COLUMNS)

@@ -61,6 +61,29 @@ def lookup_of(scores: DataFrame, ids: Sequence[int]) -> DataFrame:
     )
 
 
+def model_comparison_of(scores: DataFrame) -> DataFrame:
+    """For every two models and true class: how often both, one or neither is right on the same images.
+
+    The latest row counts where a model scored an image repeatedly.
+    """
+    latest = (
+        labelled(scores).groupBy("model", "image_id")
+        .agg(F.max_by(F.struct("label", (F.col("prediction") == F.col("label")).alias("right")), "score_id").alias("s"))
+        .select("model", "image_id", "s.label", "s.right")
+    )
+    a = latest.select(F.col("model").alias("model_a"), "image_id", "label", F.col("right").alias("a"))
+    b = latest.select(F.col("model").alias("model_b"), "image_id", "label", F.col("right").alias("b"))
+    pairs = a.join(b, ["image_id", "label"]).where(F.col("model_a") < F.col("model_b"))
+    right_a, right_b = F.col("a"), F.col("b")
+    return pairs.groupBy("model_a", "model_b", "label").agg(
+        F.count(F.lit(1)).alias("images"),
+        F.count_if(right_a & right_b).alias("both_right"),
+        F.count_if(right_a & ~right_b).alias("only_a_right"),
+        F.count_if(~right_a & right_b).alias("only_b_right"),
+        F.count_if(~right_a & ~right_b).alias("both_wrong"),
+    )
+
+
 def error_rate_of(scores: DataFrame) -> DataFrame:
     return error_rate_from(labelled(scores))
 
@@ -120,6 +143,10 @@ def score_loss_accuracy(spark: SparkSession, root: str) -> DataFrame:
     return metrics.logit_loss_accuracy(labelled(_scores(spark, root)), by=["model"])
 
 
+def score_model_comparison(spark: SparkSession, root: str) -> DataFrame:
+    return model_comparison_of(read_table(spark, root, "score_log"))
+
+
 def score_error_rate(spark: SparkSession, root: str) -> DataFrame:
     return error_rate_of(_scores(spark, root))
 
@@ -215,3 +242,12 @@ p AS (SELECT model, hits / n AS accuracy,
 SELECT model, accuracy, precision, recall,
        CASE WHEN precision + recall = 0 THEN 0.0 ELSE 2 * precision * recall / (precision + recall) END AS f1 FROM p
 """
+
+SCORE_MODEL_COMPARISON_SQL = f"""
+WITH s AS (SELECT DISTINCT ON (model, image_id) model, image_id, label, {_PRED} = label AS hit
+           FROM {_LABELLED} ORDER BY model, image_id, score_id DESC)
+SELECT a.model AS model_a, b.model AS model_b, label, count(*) AS images,
+       count(*) FILTER (a.hit AND b.hit) AS both_right, count(*) FILTER (a.hit AND NOT b.hit) AS only_a_right,
+       count(*) FILTER (NOT a.hit AND b.hit) AS only_b_right, count(*) FILTER (NOT a.hit AND NOT b.hit) AS both_wrong
+FROM s a JOIN s b USING (image_id, label) WHERE a.model < b.model GROUP BY ALL
+"""

@@ -62,6 +62,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "signals": _schema(("series_id", L), ("i", L), ("x", D), ("y", D)),
     "trials": _schema(("trial_id", L), ("run_id", L), ("round", I), ("bits", T.ArrayType(I, True))),
 }
+# The same survey, delivered later.
+SCHEMAS["people_later"] = SCHEMAS["people"]
 
 
 def table_path(root: str, name: str) -> str:

@@ -10,7 +10,7 @@ sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
 TABLES = [
     "people", "vocabulary", "expected_shares", "patients", "intake", "weather", "forecasts",
-    "specimens", "images", "score_log", "signals", "trials",
+    "specimens", "images", "score_log", "signals", "trials", "people_later",
 ]
 
 

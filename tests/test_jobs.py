@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tabulon.plans import forest, patient_tree, people, scans
 from tabulon.plans.people import REPORT_TABLES
+from tabulon.sources.report import read_report_table
 from tabulon.session import fresh_path
 
 
@@ -110,7 +111,7 @@ def test_profile_report_tables_equal_their_jobs(spark, root):
     assert [r["position"] for r in manifest] == list(range(1, 18))
     counts = {r["table_name"]: r["rows"] for r in manifest}
     assert counts["amount_histogram"] == 12 and counts["age_histogram"] == 10
-    back = sorted(tuple(r) for r in spark.read.parquet(f"{out}/amount_by_band").collect())
+    back = sorted(tuple(r) for r in read_report_table(spark, out, "amount_by_band").collect())
     assert back == sorted(tuple(r) for r in people.amount_by_band(spark, root).collect())
     again = people.write_profile_report(spark, root, out).collect()
     assert sorted(again) == manifest
