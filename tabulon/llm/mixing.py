@@ -108,7 +108,7 @@ def draw(
     spark = docs.sparkSession
     ship_package(spark)
     sized = docs.drop(*ADDED).withColumn("size", word_count())
-    sized = sized.withColumn("place", F.xxhash64(F.lit(seed), "doc_id", "size", F.substring("text", 1, 64)))
+    sized = sized.withColumn("place", F.xxhash64(F.lit(seed), "doc_id", "size", "text"))
 
     found = [(r["source"], r["n"]) for r in sized.groupBy("source").agg(F.sum("size").alias("n")).collect()]
     found.sort(key=lambda x: (x[0] is None, x[0] or ""))

@@ -56,3 +56,9 @@ def test_mix_has_the_drawn_copies(docs):
     expected = Counter({(r.doc_id, r.text): len(r.shards) for r in mixing.draw(docs, block_words=500).collect() if r.shards})
     assert Counter((r.doc_id, r.text) for r in mixed.collect()) == expected
     assert mixing.mix_sources(docs.limit(0)).count() == 0
+
+
+def test_rows_that_differ_late_are_taken_apart(spark):
+    rows = spark.createDataFrame([(1, "word " * 40 + end, "s") for end in ("one", "two", "two")], "doc_id long, text string, source string")
+    places = [r.place for r in sorted(mixing.draw(rows).collect(), key=lambda r: r.text)]
+    assert places[0] != places[1] == places[2]
