@@ -8,7 +8,10 @@ floating-point columns.
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,10 +61,17 @@ def table_info(df: DataFrame) -> DataFrame:
 
 def missing_report(df: DataFrame, places: int | None = 2) -> DataFrame:
     """Missing count and percent of all rows per column, in column order."""
-    names = df.columns
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    aggs += [F.count_if(is_missing(df, n)).alias(f"__m{i}") for i, n in enumerate(names)]
-    one = df.agg(*aggs)
+    return missing_rows(df.agg(*missing_aggs(df)), df.columns, places)
+
+
+def missing_aggs(df: DataFrame) -> list[Column]:
+    """The aggregates that ``missing_rows`` reads."""
+    counts = [F.count_if(is_missing(df, n)).alias(f"__m{i}") for i, n in enumerate(df.columns)]
+    return [F.count(F.lit(1)).alias("__rows"), *counts]
+
+
+def missing_rows(one: DataFrame, names: Sequence[str], places: int | None = 2) -> DataFrame:
+    """The missing report of columns ``names`` from one row of ``missing_aggs``."""
 
     def pct(i: int) -> Column:
         return F.try_divide(F.col(f"__m{i}") * F.lit(100.0), F.col("__rows"))
@@ -129,10 +139,16 @@ def describe(df: DataFrame, columns: Sequence[str], shape: bool = False) -> Data
     With ``shape`` the sample variance and corrected skewness and kurtosis are added.
     Quartiles are exact (linear interpolation at (n-1)p).
     """
-    aggs = []
-    for i, name in enumerate(columns):
-        aggs += _shape_aggs(present(df, name), f"c{i}")
-    one = df.agg(*aggs)
+    return describe_rows(df.agg(*describe_aggs(df, columns)), columns, shape)
+
+
+def describe_aggs(df: DataFrame, columns: Sequence[str]) -> list[Column]:
+    """The aggregates that ``describe_rows`` reads: c0_mean, c0_std and so on for the first column."""
+    return [agg for i, name in enumerate(columns) for agg in _shape_aggs(present(df, name), f"c{i}")]
+
+
+def describe_rows(one: DataFrame, columns: Sequence[str], shape: bool = False) -> DataFrame:
+    """The description of ``columns`` from one row of ``describe_aggs``."""
     rows = []
     for i, name in enumerate(columns):
         k = f"c{i}"
@@ -165,7 +181,11 @@ def value_counts(df: DataFrame, name: str, places: int = 2) -> DataFrame:
     One grouped pass: the NULL group is counted with the others, the total is the sum
     over the (small) grouped result, and the NULL group is dropped last.
     """
-    grouped = df.groupBy(name).agg(F.count(F.lit(1)).alias("count"))
+    return shares(df.groupBy(name).agg(F.count(F.lit(1)).alias("count")), name, places)
+
+
+def shares(grouped: DataFrame, name: str, places: int = 2) -> DataFrame:
+    """``value_counts`` from one row (value, count) for each value, the missing one included."""
     total = grouped.agg(F.sum("count")).scalar()
     return grouped.where(F.col(name).isNotNull()).select(
         name,
@@ -174,24 +194,33 @@ def value_counts(df: DataFrame, name: str, places: int = 2) -> DataFrame:
     )
 
 
-def histogram(df: DataFrame, name: str, bins: int = 10, places: int = 2) -> DataFrame:
+def histogram(
+    df: DataFrame,
+    name: str,
+    bins: int = 10,
+    places: int = 2,
+    weight: str | None = None,
+    bounds: tuple[float, float] | None = None,
+) -> DataFrame:
     """Equal-width histogram over [min, max] of the non-missing values.
 
     Bin j covers [from, to); the last bin also holds max.  A constant column is
     widened by 0.5 on both sides.  Bin numbers come from arithmetic and are then
     corrected against the unrounded edges, so a value lying on an edge lands in the
     same bin as a comparison with that edge would put it.  Empty bins are kept.
+
+    With ``weight`` a row stands for as many as that column says.  ``bounds`` are the smallest
+    and largest value, if known; they save a pass.
     """
     v = present(df, name)
     spark = df.sparkSession
-    vals = df.select(v.alias("v")).where(F.col("v").isNotNull())
-    mn, mx = F.min("v"), F.max("v")
-    rng = vals.select(
-        F.struct(
-            F.when(mn == mx, mn - 0.5).otherwise(mn).alias("lo"),
-            F.when(mn == mx, mx + 0.5).otherwise(mx).alias("hi"),
-        )
-    ).scalar()
+    vals = df.select(v.alias("v"), (F.col(weight) if weight else F.lit(1)).alias("n")).where(F.col("v").isNotNull())
+    mn, mx = (F.lit(bounds[0]), F.lit(bounds[1])) if bounds else (F.min("v"), F.max("v"))
+    rng = F.struct(
+        F.when(mn == mx, mn - 0.5).otherwise(mn).alias("lo"),
+        F.when(mn == mx, mx + 0.5).otherwise(mx).alias("hi"),
+    )
+    rng = rng if bounds else vals.select(rng).scalar()
     lo, hi = F.col("__r.lo"), F.col("__r.hi")
     w = (hi - lo) / F.lit(float(bins))
 
@@ -206,7 +235,7 @@ def histogram(df: DataFrame, name: str, bins: int = 10, places: int = 2) -> Data
         .otherwise(b0)
     )
     counts = (
-        vals.withColumn("__r", rng).select(fixed.alias("bin")).groupBy("bin").agg(F.count(F.lit(1)).alias("count"))
+        vals.withColumn("__r", rng).select(fixed.alias("bin"), "n").groupBy("bin").agg(F.sum("n").alias("count"))
     )
     grid = (
         spark.range(1, bins + 1)
@@ -240,30 +269,83 @@ def percentiles(
 ) -> DataFrame:
     """Percentiles of the non-missing values, labelled '1%', '5%', ...
 
-    Exact by default (linear interpolation at (n-1)p).  Spark's exact percentile
-    keeps one counter per distinct value, which is fine for money or ages; for a
-    continuous column of billions of distinct values pass ``approx_accuracy`` to use
-    the Greenwald-Khanna sketch, whose rank error is at most n / accuracy.
+    Exact by default (linear interpolation at (n-1)p, see ``exact_percentiles``), for any
+    number of distinct values.  ``approx_accuracy`` takes one pass over the Greenwald-Khanna
+    sketch instead, whose rank error is at most n / accuracy.
     """
-    v = present(df, name)
     ps = [lv / 100.0 for lv in levels]
-    parr = F.array(*[F.lit(p) for p in ps])
     if approx_accuracy is None:
-        agg = F.percentile(v, parr)
+        values = exact_percentiles(df, name, ps)
+        rows = [(f"{lv}%", p, value) for lv, p, value in zip(levels, ps, values)]
+        found = df.sparkSession.createDataFrame(rows, "percentile string, p double, value double")
     else:
-        agg = F.percentile_approx(v, parr, approx_accuracy)
-    one = df.agg(agg.alias("q"))
-    rows = []
-    for i, (lv, p) in enumerate(zip(levels, ps)):
-        val = F.get(F.col("q"), i)
-        rows.append(
-            F.struct(
-                F.lit(f"{lv}%").alias("percentile"),
-                F.lit(p).alias("p"),
-                (round_half_even(val, places) if places is not None else val).cast("double").alias("value"),
-            )
-        )
-    return one.select(F.inline(F.array(*rows)))
+        one = df.agg(F.percentile_approx(present(df, name), F.array(*map(F.lit, ps)), approx_accuracy).alias("q"))
+        rows = [
+            F.struct(F.lit(f"{lv}%").alias("percentile"), F.lit(p).alias("p"), F.get("q", i).cast("double").alias("value"))
+            for i, (lv, p) in enumerate(zip(levels, ps))
+        ]
+        found = one.select(F.inline(F.array(*rows)))
+    return found if places is None else found.withColumn("value", round_half_even(F.col("value"), places))
+
+
+#: Ranges that a range still in question is cut into at each pass of an exact selection.
+PARTS = 4096
+
+
+def exact_percentiles(df: DataFrame, name: str, ps: Sequence[float]) -> list[float | None]:
+    """Exact percentiles (linear interpolation at (n-1)p) of a column with any number of distinct values.
+
+    Values are counted in ranges, at first 16 to each power of two.  Only ranges that hold a wanted
+    rank are then cut further, until each holds one value.  That takes two passes over the
+    column for money amounts and at most six for any doubles.  Each pass returns at most
+    ``PARTS`` counters for each wanted rank, however large the table; no task keeps a counter per value.
+    """
+    v = F.col("v")
+    rows = df.select(present(df, name).alias("v")).where(v.isNotNull())
+    # Monotone in v; infinity has a range of its own.
+    octave = F.signum(v) * (F.floor(F.least(F.log2(F.abs(v)), F.lit(1025.0)) * 16) + 20_000)
+    found = _count_ranges(rows, F.lit(0), F.when(v == 0, 0.0).otherwise(octave))[0] if ps else []
+    n = sum(count for _, _, count in found)
+    if not n:
+        return [None] * len(ps)
+    wanted = sorted({rank for p in ps for rank in (math.floor((n - 1) * p), math.ceil((n - 1) * p))})
+    spans = _holding(wanted, 0, found)
+    while unsure := sorted({span for span in spans.values() if span[1] < span[2]}):
+        at, low, high = F.lit(None).cast("int"), F.lit(None).cast("double"), F.lit(None).cast("double")
+        for k, (_, lo, hi) in enumerate(unsure):
+            inside = v.between(lo, hi)
+            at, low, high = F.when(inside, k).otherwise(at), F.when(inside, lo).otherwise(low), F.when(inside, hi).otherwise(high)
+        near = rows.where(v.between(unsure[0][1], unsure[-1][2])).select("v", at.alias("at"), low.alias("low"), high.alias("high"))
+        part = F.floor((v - F.col("low")) / (F.col("high") - F.col("low")) * PARTS)
+        cut = _count_ranges(near.where("at is not null"), F.col("at"), part)
+        for k, span in enumerate(unsure):
+            spans |= _holding([rank for rank in wanted if spans[rank] == span], span[0], cut[k])
+
+    def value(p: float) -> float:
+        at = (n - 1) * p
+        low, high = spans[math.floor(at)][1], spans[math.ceil(at)][1]
+        return low if low == high else low * (math.ceil(at) - at) + high * (at - math.floor(at))
+
+    return [value(p) for p in ps]
+
+
+def _count_ranges(rows: DataFrame, at: Column, part: Column) -> dict[int, list[tuple[float, float, int]]]:
+    """(smallest value, largest value, rows) of each part in order, by ``at``."""
+    counted = rows.groupBy(at.alias("at"), part.alias("part")).agg(F.min("v"), F.max("v"), F.count("*")).drop("part")
+    out: dict[int, list[tuple[float, float, int]]] = defaultdict(list)
+    for k, *span in sorted(map(tuple, counted.collect())):
+        out[k].append(tuple(span))
+    return out
+
+
+def _holding(ranks: Sequence[int], before: int, ranges: list[tuple[float, float, int]]) -> dict[int, tuple[int, float, float]]:
+    """(rows before it, smallest value, largest value) of the range that holds each of the ascending ranks."""
+    out, waiting = {}, list(ranks)
+    for low, high, count in ranges:
+        while waiting and waiting[0] < before + count:
+            out[waiting.pop(0)] = (before, low, high)
+        before += count
+    return out
 
 
 def group_stats(
@@ -278,6 +360,13 @@ def group_stats(
     Groups with a NULL key are dropped.  ``extra`` adds further named aggregates,
     rounded the same way.
     """
+    return df.where(F.col(key).isNotNull()).groupBy(key).agg(*group_aggs(df, value, places, extra))
+
+
+def group_aggs(
+    df: DataFrame, value: str, places: int | None = 2, extra: dict[str, Column] | None = None
+) -> list[Column]:
+    """The aggregates of ``group_stats``."""
     v = present(df, value)
     r = (lambda c: round_half_even(c, places)) if places is not None else (lambda c: c)
     aggs = [
@@ -290,7 +379,7 @@ def group_stats(
     ]
     for alias, c in (extra or {}).items():
         aggs.append(r(c).alias(alias))
-    return df.where(F.col(key).isNotNull()).groupBy(key).agg(*aggs)
+    return aggs
 
 
 def pearson(x: Column, y: Column) -> Column:
@@ -306,12 +395,18 @@ def pearson(x: Column, y: Column) -> Column:
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str], places: int | None = 4) -> DataFrame:
     """Long-form Pearson matrix (row_column, col_column, pearson), pairwise-complete rows."""
-    vals = {c: present(df, c) for c in columns}
-    aggs = []
-    pairs = [(a, b) for a in columns for b in columns]
-    for i, (a, b) in enumerate(pairs):
-        aggs.append(pearson(vals[a], vals[b]).alias(f"__r{i}"))
-    one = df.agg(*aggs)
+    return correlation_rows(df.agg(*correlation_aggs(df, columns)), columns, places)
+
+
+def correlation_aggs(df: DataFrame, columns: Sequence[str]) -> list[Column]:
+    """The aggregates that ``correlation_rows`` reads."""
+    vals = [present(df, c) for c in columns]
+    return [pearson(a, b).alias(f"__r{i}") for i, (a, b) in enumerate(product(vals, vals))]
+
+
+def correlation_rows(one: DataFrame, columns: Sequence[str], places: int | None = 4) -> DataFrame:
+    """The matrix of ``columns`` from one row of ``correlation_aggs``."""
+    pairs = list(product(columns, columns))
     rows = [
         F.struct(
             F.lit(a).alias("row_column"),
@@ -331,21 +426,22 @@ def crosstab_margins(
 ) -> DataFrame:
     """Long-form crosstab with zero cells and 'All' margins.
 
-    Rows missing either key are dropped.  The row key's observed values are few (they
-    are pivoted into columns), so the grid is produced by pivoting the grouped counts
-    rather than by pairing every row value with every column value.
+    Rows missing either key are dropped.  The values of ``row`` must be few: each value of ``col``
+    carries its counts by them.
     """
-    base = df.where(F.col(row).isNotNull() & F.col(col).isNotNull())
-    counts = base.groupBy(col, row).agg(F.count(F.lit(1)).alias("n"))
-    row_values = [r[0] for r in counts.select(row).distinct().orderBy(row).collect()]
-    if not row_values:
-        return df.sparkSession.createDataFrame(
-            [], f"`{row}` string, `{col}` string, count bigint"
-        )
-    wide = counts.groupBy(col).pivot(row, row_values).agg(F.first("n")).fillna(0, subset=row_values)
-    cells = [F.struct(F.lit(rv).alias(row), F.col(f"`{rv}`").cast("bigint").alias("count")) for rv in row_values]
-    total = sum((F.col(f"`{rv}`") for rv in row_values), F.lit(0)).cast("bigint")
-    cells.append(F.struct(F.lit(total_label).alias(row), total.alias("count")))
-    long = wide.select(F.col(col), F.inline(F.array(*cells)))
-    margins = long.groupBy(row).agg(F.sum("count").cast("bigint").alias("count")).withColumn(col, F.lit(total_label))
-    return long.select(row, col, "count").unionByName(margins.select(row, col, "count"))
+    return crosstab_rows(df.groupBy(row, col).agg(F.count(F.lit(1)).alias("count")), row, col, total_label)
+
+
+def crosstab_rows(counts: DataFrame, row: str, col: str, total_label: str = "All") -> DataFrame:
+    """The crosstab from one row (row key, column key, count) for each pair that occurs."""
+    counts = counts.where(F.col(row).isNotNull() & F.col(col).isNotNull())
+    values = counts.agg(F.collect_set(row)).scalar()
+    by_col = counts.groupBy(col).agg(
+        F.map_from_entries(F.collect_list(F.struct(row, "count"))).alias("cells"), F.sum("count").alias("total")
+    )
+    cells = by_col.select(F.explode(values).alias(row), col, "cells").select(
+        row, col, F.coalesce(F.try_element_at("cells", F.col(row)), F.lit(0)).cast("bigint").alias("count")
+    )
+    long = cells.unionByName(by_col.select(F.lit(total_label).alias(row), col, F.col("total").alias("count")))
+    margins = long.groupBy(row).agg(F.sum("count").alias("count"))
+    return long.unionByName(margins.select(row, F.lit(total_label).alias(col), "count"))

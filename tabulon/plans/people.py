@@ -8,9 +8,9 @@ Scale notes: every table is one or two aggregation passes over column-pruned sca
 Global statistics (mean, deviation, quartiles, ranges) are scalar subqueries that
 Spark merges into a single aggregate and evaluates once per query.  Row-level
 outputs (the enriched table and both outlier lists) stream through and are never
-collected.  Exact quartiles keep one counter per distinct value; amounts are money
+collected.  Quartiles and medians keep one counter per distinct value; amounts are money
 with two decimals and ages are small integers, so that map stays small even for
-billions of rows.
+billions of rows.  The whole report shares two aggregations, see ``profile_tables``.
 """
 
 from __future__ import annotations
@@ -79,7 +79,11 @@ def summary_metrics_of(people: DataFrame) -> DataFrame:
         F.min(amt).alias("amount_min"),
         F.max(amt).alias("amount_max"),
         F.stddev_samp(amt).alias("amount_std"),
-    ).withColumn("duplicate_rows", dups.cast("double"))
+    )
+    return _summary_rows(one.withColumn("duplicate_rows", dups.cast("double")))
+
+
+def _summary_rows(one: DataFrame) -> DataFrame:
     order = [
         "rows", "columns", "missing_cells", "duplicate_rows", "age_mean", "age_median", "age_min",
         "age_max", "amount_mean", "amount_median", "amount_min", "amount_max", "amount_std",
@@ -119,9 +123,13 @@ def _compare(counts: DataFrame, expected: DataFrame, key: str, dimension: str) -
 
 def color_vs_expected_of(people: DataFrame, expected: DataFrame) -> DataFrame:
     """Shares of the four main colours (exact match) and of everything else as 'other'."""
+    return _color_vs_expected(people.groupBy("color").agg(F.count(F.lit(1)).alias("count")), expected)
+
+
+def _color_vs_expected(by_color: DataFrame, expected: DataFrame) -> DataFrame:
     cat = F.when(F.col("color").isin(MAIN_COLORS), F.col("color")).otherwise(F.lit(OTHER))
-    observed = people.select(cat.alias("color")).groupBy("color").agg(F.count(F.lit(1)).alias("count"))
-    spark = people.sparkSession
+    observed = by_color.select(cat.alias("color"), "count")
+    spark = by_color.sparkSession
     other_row = spark.createDataFrame([(OTHER, 0)], "color string, count bigint")
     counts = observed.unionByName(other_row).groupBy("color").agg(F.sum("count").alias("count"))
     return _compare(counts, expected, "color", "color")
@@ -129,7 +137,10 @@ def color_vs_expected_of(people: DataFrame, expected: DataFrame) -> DataFrame:
 
 def top_cities_of(people: DataFrame, k: int = 20) -> DataFrame:
     """The k most frequent cities (ties by binary order), share of all rows."""
-    grouped = people.groupBy("city").agg(F.count(F.lit(1)).alias("count"))
+    return _top_cities(people.groupBy("city").agg(F.count(F.lit(1)).alias("count")), k)
+
+
+def _top_cities(grouped: DataFrame, k: int = 20) -> DataFrame:
     total = grouped.agg(F.sum("count")).scalar()
     top = grouped.where(F.col("city").isNotNull()).orderBy(F.desc("count"), F.asc("city")).limit(k)
     w = Window.orderBy(F.desc("count"), F.asc("city"))
@@ -149,10 +160,15 @@ def amount_by_color_of(people: DataFrame) -> DataFrame:
     return stats.group_stats(people, "color", "amount")
 
 
-def outliers_iqr_of(people: DataFrame, factor: float = 1.5) -> DataFrame:
-    """Rows strictly outside [q1 - factor*IQR, q3 + factor*IQR], tagged below or above."""
+def outliers_iqr_of(people: DataFrame, factor: float = 1.5, quartiles: Column | None = None) -> DataFrame:
+    """Rows strictly outside [q1 - factor*IQR, q3 + factor*IQR], tagged below or above.
+
+    ``quartiles`` is an array of q1 and q3, if they are known already.
+    """
     a = _amount()
-    q = people.select(F.percentile(a, F.array(F.lit(0.25), F.lit(0.75)))).scalar()
+    q = quartiles
+    if q is None:
+        q = people.select(F.percentile(a, F.array(F.lit(0.25), F.lit(0.75)))).scalar()
     bound = with_band(people).withColumn("__q", q)
     q1, q3 = F.get(F.col("__q"), 0), F.get(F.col("__q"), 1)
     low = q1 - F.lit(factor) * (q3 - q1)
@@ -165,8 +181,10 @@ def outliers_iqr_of(people: DataFrame, factor: float = 1.5) -> DataFrame:
     )
 
 
-def outliers_zscore_of(people: DataFrame, limit: float = 3.0) -> DataFrame:
-    return enrich_of(people).where(F.abs(F.col("amount_z")) > limit)
+def outliers_zscore_of(
+    people: DataFrame, limit: float = 3.0, mean: Column | None = None, std: Column | None = None
+) -> DataFrame:
+    return enrich_of(people, mean, std).where(F.abs(F.col("amount_z")) > limit)
 
 
 def band_age_value(age):
@@ -302,26 +320,84 @@ REPORT_TABLES = [
 ]
 
 
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    path = fresh_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def _row_counts(people: DataFrame) -> dict[str, DataFrame]:
+    """Rows by age, by city, by colour, and by age band and colour, all counted in one pass."""
+    keys = ["age", "age_band", "city", "color"]
+    sets = [["age"], ["city"], ["color"], ["age_band", "color"]]
+    counted = with_band(people).groupingSets(sets, *keys).agg(F.grouping_id().alias("id"), F.count("*").alias("count"))
+    counted = _stored(counted, "people-counts")
+    ids = {"_".join(s): sum((key not in s) << (len(keys) - 1 - i) for i, key in enumerate(keys)) for s in sets}
+    return {"_".join(s): counted.where(F.col("id") == ids["_".join(s)]).select(*s, "count") for s in sets}
+
+
+def _value_stats(people: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Missing cells and statistics of age and amount, over all rows, by age band and by colour, in one pass."""
+    banded = with_band(people.select(*PEOPLE_COLUMNS))
+    numbers = ["age", "amount"]
+    by_group = stats.group_aggs(banded, "amount", extra={"mean_age": F.avg("age")})
+    all_rows = [*stats.missing_aggs(banded), *stats.describe_aggs(banded, numbers), *stats.correlation_aggs(banded, numbers)]
+    grouped = banded.groupingSets([["age_band"], ["color"]], "age_band", "color").agg(F.grouping_id().alias("id"), *by_group)
+    return _stored(banded.agg(*all_rows), "people-statistics"), *_by_key(_stored(grouped, "people-groups"))
+
+
+def _by_key(grouped: DataFrame) -> tuple[DataFrame, DataFrame]:
+    by_band = grouped.where("id = 1 and age_band is not null").drop("id", "color")
+    return by_band, grouped.where("id = 2 and color is not null").drop("id", "age_band", "mean_age")
+
+
 def profile_tables(people: DataFrame, expected: DataFrame) -> list[tuple[str, DataFrame]]:
-    """The seventeen report tables, in report order."""
+    """The seventeen report tables, in report order.
+
+    Row counts and value statistics are aggregated first, in three passes over ``people``, and
+    stored; most tables are made from these few rows.  Only the repeated rows, the percentiles, the
+    amount histogram and the tables that list people themselves read ``people`` again.
+    """
+    counts = _row_counts(people)
+    total, by_band, by_color = _value_stats(people)
+    known = total.first()
+    mean, std = (F.lit(known[c]).cast("double") for c in ("c1_mean", "c1_std"))
+    quartiles = F.lit([known.c1_q[0], known.c1_q[2]]) if known.c1_q else F.lit(None).cast("array<double>")
+
+    banded = [*PEOPLE_COLUMNS, "age_band"]
+    no_spread = F.col("c1_std").isNull() | (F.col("c1_std") == 0)
+    missing_z = F.when(no_spread, F.col("__rows")).otherwise(F.col(f"__m{banded.index('amount')}"))
+    summary = total.select(
+        F.col("__rows").alias("rows"),
+        F.lit(len(banded)).alias("columns"),
+        sum((F.col(f"__m{i}") for i in range(len(banded))), F.lit(0)).alias("missing_cells"),
+        stats.duplicate_count(people, PEOPLE_COLUMNS).scalar().alias("duplicate_rows"),
+        *[
+            (F.get("c%d_q" % i, F.lit(1)) if part == "median" else F.col(f"c{i}_{part}")).alias(f"{name}_{part}")
+            for i, name in enumerate(["age", "amount"])
+            for part in ("mean", "median", "min", "max", "std")
+        ],
+    )
+    by_age_band = counts["age_band_color"].groupBy("age_band").agg(F.sum("count").alias("count"))
+    bounds = None if known.c1_min is None else (known.c1_min, known.c1_max)
     tables = [
-        enrich_of(people),
-        summary_metrics_of(people),
-        numeric_stats_of(people),
-        missing_report_of(people),
-        band_vs_expected_of(people, expected),
-        stats.histogram(people, "age", 10),
-        stats.histogram(people, "amount", 12),
+        enrich_of(people, mean, std),
+        _summary_rows(summary),
+        stats.describe_rows(total, ["age", "amount"], shape=True),
+        stats.missing_rows(total.withColumn(f"__m{len(banded)}", missing_z), [*banded, "amount_z"]),
+        _compare(by_age_band, expected, "age_band", "age_band"),
+        stats.histogram(counts["age"], "age", 10, weight="count"),
+        stats.histogram(people, "amount", 12, bounds=bounds),
         stats.percentiles(people, "amount"),
-        stats.value_counts(people, "color"),
-        color_vs_expected_of(people, expected),
-        top_cities_of(people),
-        stats.crosstab_margins(with_band(people), "age_band", "color"),
-        amount_by_band_of(people),
-        amount_by_color_of(people),
-        stats.correlation_matrix(people, ["age", "amount"]),
-        outliers_iqr_of(people),
-        outliers_zscore_of(people),
+        stats.shares(counts["color"], "color"),
+        _color_vs_expected(counts["color"], expected),
+        _top_cities(counts["city"]),
+        stats.crosstab_rows(counts["age_band_color"], "age_band", "color"),
+        by_band,
+        by_color,
+        stats.correlation_rows(total, ["age", "amount"]),
+        outliers_iqr_of(people, quartiles=quartiles),
+        outliers_zscore_of(people, mean=mean, std=std),
     ]
     return list(zip(REPORT_TABLES, tables))
 

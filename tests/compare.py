@@ -26,6 +26,10 @@ def assert_same_rows(got_df, con, sql):
     exp = con.execute(sql).fetchall()
     cols = [d[0] for d in con.description]
     assert got_df.columns == cols
+    assert_equal_rows(got, exp)
+
+
+def assert_equal_rows(got, exp):
     g = sorted((tuple(_norm(v) for v in r) for r in got), key=repr)
     e = sorted((tuple(_norm(v) for v in r) for r in exp), key=repr)
     assert len(g) == len(e)

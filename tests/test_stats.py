@@ -1,5 +1,6 @@
 import math
 
+import numpy as np
 import pytest
 
 from tabulon.operators import stats
@@ -79,3 +80,26 @@ def test_percentiles_empty_gives_null_rows(spark):
     rows = stats.percentiles(df, "amount").collect()
     assert len(rows) == 9 and all(r["value"] is None for r in rows)
     assert not math.isnan(rows[0]["p"])
+
+
+def test_exact_percentiles_of_any_column(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    monkeypatch.setattr(stats, "PARTS", 64)  # so that ranges are cut several times
+    columns = {
+        "continuous": rng.normal(size=5000),
+        "wide": rng.choice([-1.0, 1.0], 3000) * 10.0 ** rng.uniform(-300, 300, 3000),
+        "close": 1.0 + np.arange(2000) * 2.0**-52,
+        "money": np.round(rng.lognormal(5, 1, 4000), 2),
+        "one hot value": np.concatenate([np.full(3000, 7.25), rng.uniform(7.2, 7.3, 1000)]),
+        "edges": np.array([-np.inf, -1.7e308, -5e-324, -0.0, 0.0, 5e-324, 1.7e308]),
+        "single": np.array([3.5]),
+    }
+    ps = [0.0, 0.01, 0.25, 0.5, 0.7, 0.99, 1.0]
+    for name, values in columns.items():
+        df = spark.createDataFrame([(float(v),) for v in values] + [(None,), (float("nan"),)], "v double")
+        exact = np.sort(values)
+        for p, got in zip(ps, stats.exact_percentiles(df, "v", ps)):
+            at = (len(values) - 1) * p
+            low, high = exact[math.floor(at)], exact[math.ceil(at)]
+            want = low if low == high else low * (math.ceil(at) - at) + high * (at - math.floor(at))
+            assert got == pytest.approx(want, rel=1e-14, abs=0), (name, p)
