@@ -6,6 +6,10 @@ another kind of boilerplate, or lies outside the page's marked article.  Weights
 summed over a sliding window of lines.  The text begins where the sums surge and ends
 where they dive for the last time; lines between the two points are kept.
 
+A class name or id made only of words for boilerplate and layout (``ad-box``, ``cookie-notice``) is
+enough to tell boilerplate.  If it has other words too (``share-price``, ``related-work``), the element is
+boilerplate only if most of its text is in links.
+
 A form is no boilerplate if it holds an article or most of the page's text: some sites wrap whole pages in one.
 """
 
@@ -39,7 +43,7 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label", "mark",
     "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr", "img", "br",
-}
+}
 OUTSIDE = {"head", "nav", "footer", "aside", "button", "select", "dialog", "menu"}
 ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "form", "dialog", "alert", "menu"}
 #: Words in class names and ids that mark boilerplate.
@@ -48,25 +52,36 @@ NAMES = {
     "navbar", "navigation", "breadcrumb", "breadcrumbs", "sidebar", "footer", "cookie", "cookies", "consent", "gdpr", "notice",
     "popup", "modal", "newsletter", "subscribe", "signup", "login", "comment", "comments", "disqus", "reply", "replies", "related",
     "share", "sharing", "social", "widget", "toolbar", "pagination", "pager",
-}
+}
+#: Words for layout, which say nothing about what an element holds.
+LAYOUT = {
+    "area", "articles", "bar", "block", "bottom", "box", "btn", "button", "buttons", "container", "content", "count", "float", "form",
+    "global", "group", "header", "icon", "icons", "inner", "item", "items", "label", "left", "link", "links", "list", "main", "message",
+    "module", "outer", "overlay", "page", "panel", "post", "posts", "right", "row", "section", "site", "slot", "sticky", "stories",
+    "thread", "title", "top", "unit", "wrap", "wrapper",
+}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 #: Words that make a class name speak about the page and not about the element.
 ABOUT_PAGE = {"has", "with", "no", "without", "is"}
 
 
-def _boilerplate(tag: str, attributes: str, in_article: bool) -> bool:
+def _boilerplate(tag: str, attributes: str, in_article: bool) -> float:
+    """1 for boilerplate, 0 for other elements, and 0.5 where the share of links must decide."""
     if tag in OUTSIDE or tag == "header" and not in_article:
-        return True
+        return 1
     if not attributes or tag in ("html", "body", "main"):
-        return False
+        return 0
+    found = 0.0
     for name, *values in ATTRIBUTE.findall(attributes):
+        if name.lower() == "id" and tag in HEADINGS:
+            continue  # an anchor, named after the heading's text
         for value in "".join(values).split():
-            words = re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1-\2", value).lower())
+            words = set(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1-\2", value).lower()))
             if name.lower() == "role":
-                if value.lower() in ROLES:
-                    return True
-            elif not ABOUT_PAGE & set(words) and (NAMES & set(words) or "header" in words and not in_article):
-                return True
-    return False
+                found = max(found, value.lower() in ROLES)
+            elif not ABOUT_PAGE & words and (NAMES & words or "header" in words and not in_article):
+                found = max(found, 0.5 if words - NAMES - LAYOUT else 1)
+    return found
 
 
 def page_lines(html: str) -> list[tuple[str, int, bool]]:
@@ -77,6 +92,8 @@ def page_lines(html: str) -> list[tuple[str, int, bool]]:
     lines: list[tuple[str, int, bool]] = []
     parts: list[str] = []
     plain = at = links = article = depth = hidden = 0
+    doubtful: list[list] = []  # open elements: name, how many of that name are open, first line
+    spans: list[tuple[int, int]] = []  # lines of the doubtful elements that have ended
     forms: list[list[int]] = []  # first line, line after the last or -1, and whether an article begins inside
     skipped = ""  # the boilerplate element that is open, and how often elements of its name are nested in it
 
@@ -124,12 +141,20 @@ def page_lines(html: str) -> list[tuple[str, int, bool]]:
             parts.append(" ")
         if tag == "a":
             links = 0 if closing else 1
+        for element in doubtful[:]:
+            element[1] += (-1 if closing else 1) * (tag == element[0])
+            if not element[1] or element[0] in ("p", "li") and tag not in INLINE:
+                spans.append((element[2], len(lines)))
+                doubtful.remove(element)
         if tag == "form" and closing and forms and forms[-1][1] < 0:
             forms[-1][1] = len(lines)
         if closing:
             article -= tag in ("article", "main") and article > 0
             continue
-        if tag not in VOID and _boilerplate(tag, found[3], article > 0):
+        named = 0 if tag in VOID else _boilerplate(tag, found[3], article > 0)
+        if named == 0.5 and tag not in INLINE:
+            doubtful.append([tag, 1, len(lines)])
+        if named == 1:
             end_line()
             lines.append(("", 0, article > 0))
             skipped, depth = tag, 1
@@ -141,11 +166,15 @@ def page_lines(html: str) -> list[tuple[str, int, bool]]:
                 forms[-1][2] = 1
     end_line()
     half = (hidden + sum(len(text) for text, _, _ in lines)) / 2
-    for begin, end, holds_article in reversed(forms):
+    gone = [False] * len(lines)
+    for begin, end, holds_article in forms:
         end = len(lines) if end < 0 else end
         if not holds_article and sum(len(text) for text, _, _ in lines[begin:end]) <= half:
-            lines[begin:end] = [("", 0, False)]
-    return lines
+            gone[begin:end] = [True] * (end - begin)
+    for begin, end in [*spans, *((begin, len(lines)) for _, _, begin in doubtful)]:
+        if sum(len(text) - 2 * outside for text, outside, _ in lines[begin:end]) > 0:
+            gone[begin:end] = [True] * (end - begin)
+    return [("", 0, False) if out else line for k, (line, out) in enumerate(zip(lines, gone)) if not (out and k and gone[k - 1])]
 
 
 def _after_raw(html: str, at: int, tag: str) -> int:

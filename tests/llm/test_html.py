@@ -15,6 +15,15 @@ def test_article_without_its_surroundings():
     assert main_text(html) == "Title & more\nOne two\nOk.\nThree four link.\nEnd."
 
 
+def test_names_that_only_sound_like_boilerplate():
+    html = PAGE % (
+        "<article><h2 id=comments>Comments on the law</h2><p class='share-price'>It rose to 5.<p>Next.</p><section id='related-work'><div>Others "
+        "<a href=1>did</a> it.</div><p>So did we.</p></section><div class='share-tools-x'><a href=1>Send to a friend</a></div>"
+        "<div class='related-posts'>See more</div><p>End.</p></article>"
+    )
+    assert main_text(html) == "Comments on the law\nIt rose to 5.\nNext.\nOthers did it.\nSo did we.\nEnd."
+
+
 def test_page_without_marked_article():
     long = "A sentence that is long enough to stand out. " * 5
     html = PAGE % f"<div><a href=1>a</a> <a href=2>b</a></div><div><p>{long}</p><p>Short.</p><p>{long}</p></div>"
