@@ -2,7 +2,7 @@
 
 Each operator is one aggregation pass (partial aggregation on the map side, a small
 merge after the shuffle) whose single result row is unpivoted inside the JVM with
-``inline``; nothing row-level is collected.  Missing means NULL, and NaN too for
+``inline``; nothing row-level is collected.  Exact percentiles take a few passes.  Missing means NULL, and NaN too for
 floating-point columns.
 """
 

@@ -10,7 +10,7 @@ Spark merges into a single aggregate and evaluates once per query.  Row-level
 outputs (the enriched table and both outlier lists) stream through and are never
 collected.  Quartiles and medians keep one counter per distinct value; amounts are money
 with two decimals and ages are small integers, so that map stays small even for
-billions of rows.  The whole report shares two aggregations, see ``profile_tables``.
+billions of rows.  The whole report shares three aggregations, see ``profile_tables``.
 """
 
 from __future__ import annotations
@@ -373,7 +373,7 @@ def profile_tables(people: DataFrame, expected: DataFrame) -> list[tuple[str, Da
         sum((F.col(f"__m{i}") for i in range(len(banded))), F.lit(0)).alias("missing_cells"),
         stats.duplicate_count(people, PEOPLE_COLUMNS).scalar().alias("duplicate_rows"),
         *[
-            (F.get("c%d_q" % i, F.lit(1)) if part == "median" else F.col(f"c{i}_{part}")).alias(f"{name}_{part}")
+            (F.get(f"c{i}_q", F.lit(1)) if part == "median" else F.col(f"c{i}_{part}")).alias(f"{name}_{part}")
             for i, name in enumerate(["age", "amount"])
             for part in ("mean", "median", "min", "max", "std")
         ],
