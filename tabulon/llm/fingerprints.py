@@ -20,41 +20,67 @@ from tabulon.sources.tables import table_path
 SAMPLES = 64
 #: Samples that one row of the aggregation yields; more make its generated code too long to compile well.
 AT_ONCE = 4
+#: A text's lowest term lies below this height over its number of words, but for once in 10**10 samples.
+REACH = 24.0
 BLANKS = r"[\x20\x09-\x0D]+"
 MIN_LONG = -(1 << 63)
 
 
-def _sample(number: int) -> Column:
-    """Height and identity of a weighted term, packed so that the lowest term has the least value."""
+def _draws(number: int, reach: Column) -> list[Column]:
+    """What one sample draws for a term, whatever the term's weight.
+
+    Logarithms take most of the time, so they are left out where the term's least possible height,
+    times its weight, is over ``reach``.
+    """
     first, second = (F.xxhash64("__term", "__group", F.lit(2 * number + i)) for i in (0, 1))
 
     def bits(key: Column, shift: int, n: int) -> Column:  # a number between 0 and 1
-        return (F.shiftrightunsigned(key, shift).bitwiseAND(F.lit((1 << n) - 1)) + F.lit(0.5)) / F.lit(float(1 << n))
+        return (F.shiftrightunsigned(key, shift).bitwiseAND(F.lit((1 << n) - 1)) + F.lit(0.5)) * F.lit(1 / (1 << n))
+
+    a, b, c = bits(first, 0, 32) * bits(first, 32, 32), bits(second, 0, 21), bits(second, 21, 21)
+    least = a * (2 - b - c)  # as -log(x) is at least 1 - x
+    drawn = {"first": first, "least": least, "shift": bits(second, 42, 22)}
+    drawn |= {"gamma": F.when(least <= reach, -F.log(a)), "other": F.when(least <= reach, F.log(-F.log(b * c)))}
+    return [x.alias(f"__{name}{number}") for name, x in drawn.items()]
 
-    gamma = -F.log(bits(first, 0, 32) * bits(first, 32, 32))
-    other = -F.log(bits(second, 0, 21) * bits(second, 21, 21))
-    shift = bits(second, 42, 22)
-    level = F.floor(F.col("__log_weight") / gamma + shift)
-    height = F.log(other) - gamma * (level - shift + 1)
+
+def _sample(number: int, kind: int) -> Column:
+    """Height and identity of a weighted term, packed so that the lowest term has the least value.
+
+    Terms out of reach come after all others, in an order of their own.
+    """
+    first, least, shift, gamma, other = (F.col(f"__{name}{number}") for name in ("first", "least", "shift", "gamma", "other"))
+    level = F.floor(F.col(f"__log{kind}") / gamma + shift)
+    height = other - gamma * (level - shift + 1)
     low = F.lit(0xFFFFFFFF)
     identity = (first.bitwiseAND(low) + level * F.lit(0x9E3779B1)).bitwiseAND(low)
-    return F.shiftleft(F.floor((height + 128) * float(1 << 23)), 32).bitwiseOR(identity)
+    near = F.shiftleft(F.floor((height + 128) * float(1 << 23)), 32).bitwiseOR(identity)
+    reach = F.col(f"__reach{kind}")
+    return F.when(least <= reach, near).when(least > reach, first.bitwiseAND(low).bitwiseOR(F.lit(0x7FFFFFFF << 32)))
 
 
-def samples(texts: DataFrame, keys: list[str], text: str, number: int = SAMPLES) -> DataFrame:
-    """(keys, fingerprint) of each row: an array of ``number`` samples, null without words.
+def samples(texts: DataFrame, keys: list[str], columns: list[str], number: int = SAMPLES) -> DataFrame:
+    """(keys, columns) with each text replaced by its fingerprint: ``number`` samples, null without words.
 
+    A row's texts should be alike: what a sample draws for a term is computed once for all of them.
     ``keys`` identify a row.  If ``texts`` is already partitioned by some of them, nothing is shuffled.
     """
-    words = F.filter(F.split(F.col(text), BLANKS), lambda w: w != "")
-    terms = texts.select(*keys, F.explode_outer(words).alias("__word"))
-    terms = terms.groupBy(*keys, F.xxhash64("__word").alias("__term")).agg(F.count("__word").alias("__weight"))
-    terms = terms.withColumn("__log_weight", F.when(F.col("__weight") > 0, F.log("__weight")))
+    kinds = range(len(columns))
+    words = [F.struct(F.lit(k).alias("kind"), F.filter(F.split(c, BLANKS), lambda w: w != "").alias("words")) for k, c in enumerate(columns)]
+    each = texts.select(*keys, F.explode(F.array(*words)).alias("__x"))
+    terms = each.select(*keys, F.col("__x.kind").alias("__kind"), F.size("__x.words").alias("__size"), F.explode_outer("__x.words").alias("__word"))
+    facts = [(F.count(F.when(F.col("__kind") == k, F.col("__word"))).alias(f"__n{k}"), F.max(F.when(F.col("__kind") == k, F.col("__size"))).alias(f"__size{k}")) for k in kinds]
+    terms = terms.groupBy(*keys, F.xxhash64("__word").alias("__term")).agg(*[x for pair in facts for x in pair])
+    logs = [F.when(F.col(f"__n{k}") > 0, F.log(f"__n{k}")).alias(f"__log{k}") for k in kinds]
+    reaches = [F.when(F.col(f"__n{k}") > 0, REACH * F.col(f"__n{k}") / F.col(f"__size{k}")).alias(f"__reach{k}") for k in kinds]
+    terms = terms.select(*keys, "__term", *logs, *reaches)
     groups = terms.withColumn("__group", F.explode(F.array(*map(F.lit, range(number // AT_ONCE)))))
-    lowest = [F.min(_sample(k)).bitwiseAND(F.lit(0xFFFFFFFF)) for k in range(AT_ONCE)]
-    groups = groups.groupBy(*keys, "__group").agg(F.array(*lowest).alias("__lowest"))
-    ordered = F.sort_array(F.collect_list(F.struct("__group", "__lowest")))
-    return groups.groupBy(*keys).agg(F.flatten(F.transform(ordered, lambda x: x["__lowest"])).alias("fingerprint"))
+    reach = F.greatest(F.lit(0.0), *[f"__reach{k}" for k in kinds])
+    drawn = groups.select(*keys, "__group", *[f"__{name}{k}" for name in ("log", "reach") for k in kinds], *[x for i in range(AT_ONCE) for x in _draws(i, reach)])
+    lowest = [F.array(*[F.min(_sample(i, k)).bitwiseAND(F.lit(0xFFFFFFFF)) for i in range(AT_ONCE)]).alias(f"__lowest{k}") for k in kinds]
+    found = drawn.groupBy(*keys, "__group").agg(*lowest)
+    ordered = found.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("__group", *[f"__lowest{k}" for k in kinds]))).alias("__all"))
+    return ordered.select(*keys, *[F.flatten(F.col(f"__all.__lowest{k}")).alias(c) for k, c in enumerate(columns)])
 
 
 def likeness(a: str, b: str) -> Column:
@@ -102,9 +128,8 @@ def edited_fingerprints(docs: DataFrame, ranges: int | None = None, number: int
     texts = with_next(docs, ranges).withColumn("edited", edited)
     facts = texts.select("part", "row", "guest", "doc_id", n.cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"))
     # The id goes along, so that both branches read one shuffle of the same columns.
-    both = texts.select("part", "row", "doc_id", F.explode(F.array(F.struct(F.lit(0).alias("kind"), "text"), F.struct(F.lit(1).alias("kind"), F.col("edited").alias("text")))).alias("x"))
-    prints = samples(both.select("part", "row", "doc_id", "x.kind", "x.text"), ["part", "row", "doc_id", "kind"], "text", number)
-    prints = prints.groupBy("part", "row").agg(*[F.first(F.when(F.col("kind") == k, F.col("fingerprint")), True).alias(name) for k, name in enumerate(("own", "changed"))])
+    both = texts.select("part", "row", "doc_id", F.col("text").alias("own"), F.col("edited").alias("changed"))
+    prints = samples(both, ["part", "row", "doc_id"], ["own", "changed"], number).drop("doc_id")
     found = facts.join(prints, ["part", "row"]).withColumn("following", F.lead("own").over(ordered)).where("not guest")
     return found.select(
         "doc_id",

@@ -4,6 +4,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from tabulon.llm import fingerprints
 from tabulon.llm.fingerprints import edited_fingerprints
 
 
@@ -46,3 +47,15 @@ def test_no_rows_and_one_row(spark):
 def test_likeness_comes_in_fine_steps(spark):
     (row,) = edited_fingerprints(spark.createDataFrame([(1, "a b c")], "doc_id long, text string")).collect()
     assert len(row.fingerprint) >= 64 * 8
+
+
+def test_terms_out_of_reach_change_no_fingerprint(spark, monkeypatch):
+    rng = np.random.default_rng(9)
+    texts = [" ".join(f"w{x % 400}" for x in rng.zipf(1.4, int(n))) for n in rng.integers(1, 900, 60)]
+    rows = [(k, a, b) for k, (a, b) in enumerate(zip(texts, texts[1:] + [""]))]
+    pairs = spark.createDataFrame(rows, "id long, a string, b string")
+    quick = {r.id: r for r in fingerprints.samples(pairs, ["id"], ["a", "b"]).collect()}
+    monkeypatch.setattr(fingerprints, "REACH", 1e12)
+    assert quick == {r.id: r for r in fingerprints.samples(pairs, ["id"], ["a", "b"]).collect()}
+    assert all(quick[k].b == quick[k + 1].a for k in range(len(rows) - 1))
+    assert len(set(map(str, quick.values()))) == len(rows) and set(quick[len(rows) - 1].b) == {None}
