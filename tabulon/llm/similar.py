@@ -6,10 +6,12 @@ similarity is at least 3/4, and a group is all that links connect.
 1. Shingles are ordered from rare to frequent, as counted over the whole corpus.  Similar sets
    share one of their first quarter of shingles, so only those are indexed.  Equal sets are
    indexed once.
-2. In every inverted list the other members are searched with the list's first one.  A large
-   group of near copies so becomes one group without pairs of all its members.
+2. In every inverted list the other members are searched with the one that has the fewest rarer
+   shingles.  A large group of near copies so becomes one group without pairs of all its members.
 3. Lists that still hold different groups are joined with themselves, across groups only.
-4. A search answers T-occurrence queries: it merges the short inverted lists of the searched
+4. Each set has a bitmap, in which every shingle turns one bit over.  Two bitmaps differ in at most as
+   many bits as the sets in shingles, so most pairs that share only a passage go before any set is sent.
+5. A search answers T-occurrence queries: it merges the short inverted lists of the searched
    set's shingles, probes the long ones by binary search for documents that can still reach the
    required overlap (DivideSkip), and keeps those that do.
 
@@ -51,6 +53,13 @@ def ordered_sets(column: pa.Array, classes: np.ndarray) -> Iterator[np.ndarray]:
             yield np.unique(keys[begin[k] : begin[k + 1]])
 
 
+def bitmap(keys: np.ndarray) -> np.ndarray:
+    """One bit or more for each shingle of a set, turned over by every shingle that falls on it; a power of two of words."""
+    size = 64 << max(0, (len(keys) - 1) // 64).bit_length()
+    odd = np.bincount((keys & U64(size - 1)).astype(np.int64), minlength=size) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").view(np.int64)
+
+
 def _required(a: Column | np.ndarray, b: Column | np.ndarray) -> Column | np.ndarray:
     """Least overlap, times 175, of similar sets with so many shingles."""
     return 75 * (a + b)
@@ -131,6 +140,17 @@ def _possible(a: str, b: str) -> Column:
     return (100 * F.least(n_a, n_b) >= 75 * F.greatest(n_a, n_b)) & (175 * F.least(n_a - at_a, n_b - at_b) >= _required(n_a, n_b))
 
 
+def _alike(a: str, b: str) -> Column:
+    """Whether two sets can be similar by their bitmaps, if their sizes are; the longer bitmap is folded to the shorter one's length."""
+    size = F.least(F.size(f"{a}.bits"), F.size(f"{b}.bits"))
+
+    def folded(x: str, i: Column) -> Column:
+        return F.get(f"{x}.bits", i).bitwiseXOR(F.coalesce(F.get(f"{x}.bits", i + size), F.lit(0).cast("long")))
+
+    bits = F.aggregate(F.sequence(F.lit(0), size - 1), F.lit(0), lambda n, i: n + F.bit_count(folded(a, i).bitwiseXOR(folded(b, i))))
+    return 7 * bits <= F.col(f"{a}.n") + F.col(f"{b}.n")
+
+
 def similar_groups(docs: DataFrame) -> DataFrame:
     """(doc_id, row, n_shingles, component_id) of every row of ``docs`` (doc_id, text).
 
@@ -148,13 +168,13 @@ def similar_groups(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for start in range(0, len(batch), 1000):
                 piece = batch.slice(start, 1000)
-                rows = [(len(x), xxhash.xxh64_intdigest(x.tobytes()), x[: len(x) - -(-3 * len(x) // 4) + 1]) for x in ordered_sets(piece.column(1), classes.value)]
-                n, ids, prefixes = zip(*rows)
-                columns = [pa.array(n, pa.int64()), pa.array(np.array(ids, U64).view(np.int64)), pa.array([x.view(np.int64) for x in prefixes], pa.list_(pa.int64()))]
-                yield pa.RecordBatch.from_arrays([piece.column(0), piece.column(2), *columns], ["doc_id", "row", "n", "id", "prefix"])
+                rows = [(len(x), xxhash.xxh64_intdigest(x.tobytes()), x[: len(x) - -(-3 * len(x) // 4) + 1].view(np.int64), bitmap(x)) for x in ordered_sets(piece.column(1), classes.value)]
+                n, ids, *arrays = zip(*rows)
+                columns = [pa.array(n, pa.int64()), pa.array(np.array(ids, U64).view(np.int64)), *(pa.array(x, pa.list_(pa.int64())) for x in arrays)]
+                yield pa.RecordBatch.from_arrays([piece.column(0), piece.column(2), *columns], ["doc_id", "row", "n", "id", "prefix", "bits"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    facts = _stored(docs.mapInArrow(index, f"doc_id {kind}, row long, n long, id long, prefix array<long>"), "shingle-sets")
+    facts = _stored(docs.mapInArrow(index, f"doc_id {kind}, row long, n long, id long, prefix array<long>, bits array<long>"), "shingle-sets")
 
     # (key, member) of every indexed shingle that several sets have.
     once = facts.where("n > 0").groupBy("id").agg(F.first("n").alias("n"), F.first("prefix").alias("prefix"))
@@ -162,7 +182,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     extra = F.greatest(F.shiftrightunsigned("key", 56) - HOT, F.lit(0)).cast("int")
     postings = postings.withColumn("part", F.pmod("id", F.expr("1L") * F.pow(F.lit(2), extra).cast("long")))
     listed = postings.withColumn("members", F.count("*").over(Window.partitionBy("key", "part"))).where((F.col("members") > 1) | (extra > 0))
-    lists = _stored(listed.select("key", F.struct("id", "n", "at").alias("member")), "shingle-lists")
+    lists = _stored(listed.select("key", F.struct("at", "id", "n").alias("member")), "shingle-lists")
 
     def sets_of(pairs: DataFrame) -> DataFrame:
         """(id, keys) of the sets in ``pairs``, made from their texts again."""
@@ -179,9 +199,16 @@ def similar_groups(docs: DataFrame) -> DataFrame:
             keys = pa.array((x.tobytes() for x in ordered_sets(batch.column(1), classes.value)), pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column(0), keys], ["id", "keys"])
 
+    bitmaps = facts.where("n > 0").groupBy("id").agg(F.first(F.struct("n", "bits")).alias("set"))
+
+    def alike(pairs: DataFrame) -> DataFrame:
+        """The different ones of the ``pairs`` (a, b) that can be similar by their bitmaps."""
+        pairs = pairs.distinct().join(bitmaps.toDF("a", "set_a"), "a").join(bitmaps.toDF("b", "set_b"), "b")
+        return pairs.where(_alike("set_a", "set_b")).select("a", "b")
+
     firsts = lists.groupBy("key").agg(F.min("member").alias("first"))
     pairs = lists.join(firsts, "key").where("first.id != member.id").where(_possible("first", "member"))
-    pairs = _stored(pairs.select(F.col("first.id").alias("a"), F.col("member.id").alias("b")).distinct(), "pairs")
+    pairs = _stored(alike(pairs.select(F.col("first.id").alias("a"), F.col("member.id").alias("b"))), "pairs")
     links = _links(pairs, sets_of(pairs)).checkpoint()
 
     groups = components(links)
@@ -191,7 +218,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     grouped = grouped.join(mixed, "key")
     a, b = (grouped.select("key", F.col("member").alias(x), F.col("component").alias(f"component_{x}")) for x in "ab")
     more = a.join(b, "key").where("a.id < b.id and component_a != component_b").where(_possible("a", "b"))
-    more = more.select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct()
+    more = alike(more.select(F.col("a.id").alias("a"), F.col("b.id").alias("b")))
     more = _stored(more.join(pairs, ["a", "b"], "left_anti"), "more-pairs")
     groups = components(links.union(_links(more, sets_of(more))))
 

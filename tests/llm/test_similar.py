@@ -3,6 +3,7 @@ import re
 
 import pytest
 
+from tabulon.llm import similar
 from tabulon.llm.similar import one_of_each_group, similar_groups
 
 
@@ -68,3 +69,21 @@ def test_one_document_of_each_group_stays(spark, rows):
     expected = {c for i, n, c in brute_force(rows) if n}
     assert sorted(r.doc_id for r in got.collect() if shingles(r.text)) == sorted(expected)
     assert similar_groups(docs.limit(0)).count() == 0
+
+
+def test_few_pairs_of_a_large_group_are_compared(spark, monkeypatch):
+    rng = random.Random(8)
+    origin, compared = [f"w{k}" for k in range(150)], []
+    texts = []
+    for k in range(400):
+        copy = list(origin)
+        for _ in range(rng.randrange(1, 5)):
+            copy[rng.randrange(150)] = f"own{k}"
+        texts.append(copy)
+    texts += [[f"x{k}.{i}" for i in range(rng.randrange(12, 30))] + origin[:50] for k in range(400)]  # share a passage only
+    links = similar._links
+    monkeypatch.setattr(similar, "_links", lambda pairs, sets: compared.append(pairs.count()) or links(pairs, sets))
+    rows = [(k, " ".join(text)) for k, text in enumerate(texts)]
+    got = similar_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in got) == sorted(brute_force(rows))
+    assert sum(compared) < 10 * len(rows)  # all pairs of near copies are 79,800
