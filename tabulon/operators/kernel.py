@@ -13,6 +13,7 @@ in Arrow batches; the linear SVMs are MLlib ``LinearSVC`` models, one per class
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -25,6 +26,9 @@ from pyspark.sql import types as T
 from tabulon.functions.columns import seeded_uniform
 from tabulon.session import ship_package, training_layout
 
+#: Rows mapped at once; their kernel values take several times the memory of the rows.
+ROWS = 500
+
 
 def rbf(a: np.ndarray, b: np.ndarray, gamma: float) -> np.ndarray:
     sq = (a * a).sum(1)[:, None] + (b * b).sum(1)[None, :] - 2.0 * a @ b.T
@@ -65,6 +69,17 @@ def choose_landmarks(df: DataFrame, id_col: str, features: str, m: int, seed: in
     return np.array([r[features] for r in rows], dtype=np.float64)
 
 
+def mapped_parts(batches: Iterator[pd.DataFrame], mapping: NystroemMap, features: str, keep: list[str]) -> Iterator[pd.DataFrame]:
+    """The mapped rows of ``batches``, at most ``ROWS`` at once."""
+    for pdf in batches:
+        for start in range(0, len(pdf), ROWS):
+            part = pdf.iloc[start : start + ROWS]
+            x = np.stack(part[features].to_numpy()).astype(np.float64)
+            out = part[keep].copy()
+            out["phi"] = list(mapping.features(x))
+            yield out
+
+
 def nystroem_features(df: DataFrame, mapping: NystroemMap, features: str, keep: list[str]) -> DataFrame:
     """``keep`` columns plus ``features`` replaced by its Nystroem vector (MLlib vector)."""
     spark = df.sparkSession
@@ -72,14 +87,7 @@ def nystroem_features(df: DataFrame, mapping: NystroemMap, features: str, keep:
     schema = T.StructType([df.schema[c] for c in keep] + [T.StructField("phi", T.ArrayType(T.DoubleType()))])
 
     def run(batches):
-        mp = NystroemMap.from_json(bc.value)
-        for pdf in batches:
-            if not len(pdf):
-                continue
-            x = np.stack(pdf[features].to_numpy()).astype(np.float64)
-            out = pdf[keep].copy()
-            out["phi"] = list(mp.features(x))
-            yield out
+        yield from mapped_parts(batches, NystroemMap.from_json(bc.value), features, keep)
 
     ship_package(spark)
     mapped = df.select(*keep, features).mapInPandas(run, schema)
